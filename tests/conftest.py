@@ -54,6 +54,17 @@ def tiny_dir() -> str:
     return f"{_data_dir()}/sf0.001"
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
