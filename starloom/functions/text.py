@@ -36,7 +36,7 @@ def digits_to_bigint(c: Column | str) -> Column:
 def whole_number_text(c: Column | str) -> Column:
     """A double code written as a whole number (101.0 gives '101'); a fraction gives its plain text."""
     c = _col(c)
-    is_whole = (c == F.floor(c)) & (F.abs(c) < F.lit(9.0e18))
+    is_whole = ~F.isnan(c) & (F.abs(c) < F.lit(9.0e18)) & (c == F.floor(c))
     return F.when(is_whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
 
 
