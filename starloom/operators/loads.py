@@ -112,9 +112,10 @@ def load(df: DataFrame, path: str, mode: str, columns: Sequence[str] | None = No
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for; others stay as they are."""
+    # No repartition by the partition columns: one month would then land in one task.
+    # Each task writes its own file per partition it holds.
     (
-        df.repartition(*partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

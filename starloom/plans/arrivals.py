@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from starloom.functions.temporal import sas_date, weekday_sunday1
 from starloom.functions.text import whole_number_text
 from starloom.operators.joins import bounded_broadcast
-from starloom.operators.loads import read_table_folder, replace_table
+from starloom.operators.loads import (
+    append_table,
+    dense_ids,
+    next_start,
+    read_table_folder,
+    replace_partitions,
+    replace_table,
+    table_exists,
+)
 from starloom.operators.rows import any_per_key, drop_empty_rows, drop_incomplete_rows
 from starloom.session import prepare, work_folder
 from starloom.sources.tables import read_table
@@ -368,6 +376,66 @@ def column_domain_profile(spark: SparkSession, root: str, columns: Sequence[str]
     return build_column_domain_profile(read_table(spark, root, "arrivals"), columns)
 
 
+# ---------------------------------------------------------------- monthly loads
+
+MONTH_PARTITIONS = ("arrival_year", "arrival_month")
+
+
+def extend_visa_types(batch_clean: DataFrame, visa_path: str) -> DataFrame:
+    """Add the batch's unseen visa types (NULL included) to the visa type table, keys continuing
+    from its largest; known types keep their keys.  Returns the table as stored."""
+    spark = batch_clean.sparkSession
+    seen = batch_clean.select("visatype").distinct()
+    if table_exists(spark, visa_path):
+        known = read_table_folder(spark, visa_path).select(F.col("visatype").alias("_known"))
+        seen = seen.join(known, seen["visatype"].eqNullSafe(known["_known"]), "left_anti")
+    start = next_start(spark, visa_path, "visa_type_key")
+    # Visa types are a small, bounded domain: one numbering bucket is enough.
+    numbered = dense_ids(seen.withColumn("_all", F.lit(0)), ["visatype"], "_all", start=start, name="visa_type_key")
+    append_table(numbered.select("visatype", "visa_type_key"), visa_path)
+    return read_table_folder(spark, visa_path)
+
+
+def load_arrival_month(batch: DataFrame, fact_path: str, visa_path: str) -> None:
+    """Load one batch of raw arrival records (one month) into the month-partitioned fact.
+
+    Reloading a month replaces only that month's partition; the visa type table is
+    extended first so the batch's keys exist.
+    """
+    clean = build_clean_arrivals(batch)
+    visa_types = extend_visa_types(clean, visa_path)
+    fact = build_fact_arrivals(clean, visa_types).withColumns({
+        "arrival_year": F.col("i94yr").try_cast("int"),
+        "arrival_month": F.col("i94mon").try_cast("int"),
+    })
+    replace_partitions(fact, fact_path, MONTH_PARTITIONS)
+
+
+def read_monthly_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    fact = spark.read.parquet(fact_path)
+    columns = [FACT_RENAMES.get(c, c) for c in ARRIVAL_COLUMNS if c not in SPARSE_COLUMNS]
+    columns = ["visa_type_key" if c == "visatype" else c for c in columns]
+    rest = [c for c in columns if c != "record_id"]
+    return fact.select(
+        "record_id", F.col("arrival_year").cast("int"), F.col("arrival_month").cast("int"), *rest
+    )
+
+
+def arrival_month_append(spark: SparkSession, root: str) -> DataFrame:
+    """Load the arrivals month by month, latest month first, then reload the first month loaded
+    (a replayed load); returns the fact, which equals a load of everything at once."""
+    prepare(spark)
+    raw = read_table(spark, root, "arrivals")
+    fact_path = work_folder(spark, "immigration-fact-monthly")
+    visa_path = work_folder(spark, "visatype-monthly")
+    months = [tuple(r) for r in raw.select("i94yr", "i94mon").distinct().collect()]
+    months.sort(key=lambda m: (m[0] is None, m[0] or 0, m[1] is None, m[1] or 0), reverse=True)
+    for year, month in months + months[:1]:
+        batch = raw.where(F.col("i94yr").eqNullSafe(F.lit(year)) & F.col("i94mon").eqNullSafe(F.lit(month)))
+        load_arrival_month(batch, fact_path, visa_path)
+    return read_monthly_fact(spark, fact_path)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 def _kept(name: str) -> str:

@@ -20,6 +20,7 @@ from starloom.operators.loads import dense_ids, insert_ignore as insert_first_ro
 from starloom.operators.loads import upsert_latest as upsert_rows
 from starloom.plans import plays
 from starloom.session import prepare, work_folder
+from starloom.sources.staging import busiest_run_date, stage_run_slice
 from starloom.sources.tables import read_table
 
 # Target columns of the plays table loaded by position.
@@ -169,3 +170,22 @@ SELECT file_name, line_no, sessionId AS session_id FROM lines
 WHERE d LIKE '2018-12-%' AND sessionId IS NOT NULL
   AND sessionId NOT IN (SELECT sessionId FROM lines WHERE d LIKE '2018-11-%' AND sessionId IS NOT NULL)
 """
+
+
+def run_slice_stage(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Staging replaced with the log files of one run date; by default the busiest date."""
+    prepare(spark)
+    log = read_table(spark, root, "activity_log")
+    if run_date is None:
+        run_date = busiest_run_date(log)
+    return stage_run_slice(log, run_date, work_folder(spark, "staging-events"))
+
+
+RUN_SLICE_STAGE_SQL = """
+WITH d AS (SELECT regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS d, count(*) AS n
+           FROM activity_log WHERE regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})-events', 1) <> ''
+           GROUP BY 1 ORDER BY n DESC, d LIMIT 1)
+SELECT * FROM activity_log
+WHERE starts_with(file_name, 'log_data/' || substr((SELECT d FROM d), 1, 4) || '/' || substr((SELECT d FROM d), 6, 2)
+                              || '/' || (SELECT d FROM d) || '-events')
+"""

@@ -82,3 +82,25 @@ def test_decode_unlisted_state_goes_to_catch_all(spark):
     assert got[2.0] == (None, "All Other Codes", True)
     assert got[3.0] == ("INVALID: NOWHERE", None, True)
     assert got[4.0] == (None, "All Other Codes", None)
+
+
+def test_month_append_equals_whole_load_and_replays_change_nothing(spark, small_dir, duck):
+    fact = arrivals.arrival_month_append(spark, small_dir)
+    n = duck.execute(f"SELECT count(*) FROM ({arrivals.CLEAN_ARRIVALS_SQL})").fetchall()[0][0]
+    assert fact.count() == n
+    assert fact.columns[:4] == ["record_id", "arrival_year", "arrival_month", "i94yr"]
+    assert fact.where(F.col("arrival_year") != F.col("i94yr").cast("int")).count() == 0
+    keyed = fact.where(F.col("visa_type_key").isNotNull()).select("visa_type_key").distinct().count()
+    types = duck.execute(f"SELECT count(DISTINCT visatype) FROM ({arrivals.CLEAN_ARRIVALS_SQL})").fetchall()[0][0]
+    assert keyed == types
+
+
+def test_visa_types_keep_their_keys(spark):
+    from starloom.session import work_folder
+    path = work_folder(spark, "visa")
+    first = spark.createDataFrame([("B2",), ("F1",)], "visatype string")
+    a = {r.visatype: r.visa_type_key for r in arrivals.extend_visa_types(first, path).collect()}
+    second = spark.createDataFrame([("F1",), ("WT",), (None,)], "visatype string")
+    b = {r.visatype: r.visa_type_key for r in arrivals.extend_visa_types(second, path).collect()}
+    assert b["B2"] == a["B2"] and b["F1"] == a["F1"]
+    assert sorted(b.values()) == [1, 2, 3, 4]

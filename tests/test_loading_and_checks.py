@@ -100,3 +100,15 @@ def test_partitioned_folders_hold_their_month(spark, small_dir):
     back = loading.partitioned_write(spark, small_dir)
     bad = back.where((F.year("start_time") != F.col("year")) | (F.month("start_time") != F.col("month")))
     assert bad.count() == 0
+
+
+def test_run_slice_stage_matches_sql_and_repeats(spark, small_dir, duck):
+    assert_same_rows(loading.run_slice_stage(spark, small_dir), duck, loading.RUN_SLICE_STAGE_SQL)
+
+
+def test_stage_rejects_unknown_target_before_writing(spark, small_dir):
+    from starloom.sources import staging
+    root = work_folder(spark, "staging")
+    with pytest.raises(loads.LoadError):
+        staging.stage_json_paths(spark, "staging_evnts", small_dir, root)
+    assert not loads.table_exists(spark, f"{root}/staging_evnts")
