@@ -53,22 +53,43 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _latest_snapshot(spark, path) is not None
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Make ``df`` the new content of the table at ``path``; returns the snapshot name.
-
-    The snapshot is written first; the commit that makes it current happens only after
-    the write succeeded.
-    """
-    spark = df.sparkSession
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new, not yet current snapshot of the table at ``path``; returns its name."""
     name = _new_snapshot_name()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/_snapshot={name}")
+    return name
+
+
+def commit_snapshot(spark: SparkSession, path: str, name: str) -> None:
+    """Make a written snapshot the current content of the table at ``path``."""
     spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{path}/{_COMMITS}")
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Make ``df`` the new content of the table at ``path``; returns the snapshot name.
+
+    The snapshot is written first; the commit that makes it current happens only after
+    the write succeeded.
+    """
+    name = write_snapshot(df, path, partition_by)
+    commit_snapshot(df.sparkSession, path, name)
     return name
 
 
+def replace_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]], root: str) -> None:
+    """Replace several tables below ``root`` together: every snapshot is written before any is
+    committed, so a failure leaves all tables as they were.
+
+    ``tables`` maps a table name to (content, partition columns).
+    """
+    written = {name: write_snapshot(df, f"{root}/{name}", parts) for name, (df, parts) in tables.items()}
+    for name, snapshot in written.items():
+        commit_snapshot(tables[name][0].sparkSession, f"{root}/{name}", snapshot)
+
+
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
     """The latest committed snapshot of the table at ``path``."""
     name = _latest_snapshot(spark, path)
