@@ -1,9 +1,10 @@
 """Questions answered from the play star: star joins and single-table lookups.
 
-Each question takes its parameters explicitly; the jobs on a folder of raw tables
-pick a default from the data when none is given (the busiest session, the most
-played title, ...), so that they answer something on any input.  Parameters become
-literal filters, which Catalyst pushes to the scans.
+Each question takes its parameters explicitly; given parameters become literal
+filters, which Catalyst pushes to the scans.  The jobs on a folder of raw tables
+pick a default from the data when none is given (the session with the most resolved
+plays, the most played title, ...): the choice is a one-row top-1 DataFrame joined
+back as a semi-join, so the whole question still runs as a single plan.
 """
 
 from __future__ import annotations
@@ -15,43 +16,62 @@ from starloom.plans import plays
 from starloom.sources.tables import read_table
 
 
-def session_tracks_of(fact: DataFrame, artists: DataFrame, songs: DataFrame, session_id: int) -> DataFrame:
-    """Distinct artist name, title and duration of the catalog songs played in one session."""
-    f = fact.where(F.col("session_id") == session_id).select("song_id", "artist_id")
+def tracks_of(fact: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct artist name, title and duration of the catalog songs of the given fact rows."""
     return (
-        f.join(artists.select("artist_id", "artist_name"), "artist_id")
+        fact.select("song_id", "artist_id")
+        .join(artists.select("artist_id", "artist_name"), "artist_id")
         .join(songs.select("song_id", "title", "duration"), "song_id")
         .select("artist_name", "title", "duration")
         .distinct()
     )
 
 
-def user_session_titles_of(fact: DataFrame, users: DataFrame, songs: DataFrame, user_id: int, session_id: int) -> DataFrame:
-    """Distinct titles one user played in one session, with the user's names."""
-    f = fact.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id)).select("user_id", "song_id")
+def titles_of(fact: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct titles of the given fact rows with the names of their users."""
     return (
-        f.join(songs.select("song_id", "title"), "song_id")
+        fact.select("user_id", "song_id")
+        .join(songs.select("song_id", "title"), "song_id")
         .join(users.select("user_id", "first_name", "last_name"), "user_id")
         .select("title", "first_name", "last_name")
         .distinct()
     )
 
 
-def title_audience_of(fact: DataFrame, users: DataFrame, songs: DataFrame, title: str) -> DataFrame:
-    """Distinct user names that played catalog songs with this title (namesakes merge)."""
-    s = songs.where(F.col("title") == title).select("song_id")
+def audience_of(fact: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct user names of the given fact rows, for the given songs (namesakes merge)."""
     return (
         fact.select("song_id", "user_id")
-        .join(s, "song_id")
+        .join(songs.select("song_id"), "song_id")
         .join(users.select("user_id", "first_name", "last_name"), "user_id")
         .select("first_name", "last_name")
         .distinct()
     )
 
 
-def _top(df: DataFrame, cols: list[str]):
-    rows = df.dropna(subset=cols).groupBy(*cols).count().orderBy(F.desc("count"), *cols).limit(1).collect()
-    return rows[0] if rows else None
+def session_tracks_of(fact: DataFrame, artists: DataFrame, songs: DataFrame, session_id: int) -> DataFrame:
+    """Distinct artist name, title and duration of the catalog songs played in one session."""
+    return tracks_of(fact.where(F.col("session_id") == session_id), artists, songs)
+
+
+def user_session_titles_of(fact: DataFrame, users: DataFrame, songs: DataFrame, user_id: int, session_id: int) -> DataFrame:
+    """Distinct titles one user played in one session, with the user's names."""
+    return titles_of(fact.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id)), users, songs)
+
+
+def title_audience_of(fact: DataFrame, users: DataFrame, songs: DataFrame, title: str) -> DataFrame:
+    """Distinct user names that played catalog songs with this title (namesakes merge)."""
+    return audience_of(fact, users, songs.where(F.col("title") == title))
+
+
+def most_frequent(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The most frequent combination of ``cols`` (ties: smallest), as a one-row DataFrame.
+
+    Kept lazy: joining it back as a semi-join lets the whole question run as one plan,
+    and its size is fixed at one row, so it is always safe to broadcast.
+    """
+    counts = df.dropna(subset=cols).groupBy(*cols).count()
+    return F.broadcast(counts.orderBy(F.desc("count"), *cols).limit(1).select(*cols))
 
 
 def _star(spark: SparkSession, root: str):
@@ -60,33 +80,40 @@ def _star(spark: SparkSession, root: str):
     return log, catalog, plays.build_fact_songplays(log, catalog)
 
 
+def _resolved(fact: DataFrame) -> DataFrame:
+    return fact.where(F.col("song_id").isNotNull())
+
+
 def session_tracks(spark: SparkSession, root: str, session_id: int | None = None) -> DataFrame:
     """Tracks of one session; by default the session with the most resolved plays."""
     log, catalog, fact = _star(spark, root)
-    if session_id is None:
-        row = _top(fact.where(F.col("song_id").isNotNull()), ["session_id"])
-        session_id = -1 if row is None else row["session_id"]
-    return session_tracks_of(fact, plays.build_dim_artists(catalog), plays.build_dim_songs(catalog), session_id)
+    artists, songs = plays.build_dim_artists(catalog), plays.build_dim_songs(catalog)
+    if session_id is not None:
+        return session_tracks_of(fact, artists, songs, session_id)
+    chosen = fact.join(most_frequent(_resolved(fact), ["session_id"]), "session_id", "left_semi")
+    return tracks_of(chosen, artists, songs)
 
 
 def user_session_titles(spark: SparkSession, root: str, user_id: int | None = None, session_id: int | None = None) -> DataFrame:
     """Titles of one user's session; by default the pair with the most resolved plays."""
     log, catalog, fact = _star(spark, root)
-    if user_id is None or session_id is None:
-        row = _top(fact.where(F.col("song_id").isNotNull()), ["user_id", "session_id"])
-        user_id, session_id = (-1, -1) if row is None else (row["user_id"], row["session_id"])
-    return user_session_titles_of(fact, plays.build_dim_users(log), plays.build_dim_songs(catalog), user_id, session_id)
+    users, songs = plays.build_dim_users(log), plays.build_dim_songs(catalog)
+    if user_id is not None and session_id is not None:
+        return user_session_titles_of(fact, users, songs, user_id, session_id)
+    pair = ["user_id", "session_id"]
+    chosen = fact.join(most_frequent(_resolved(fact), pair), pair, "left_semi")
+    return titles_of(chosen, users, songs)
 
 
 def title_audience(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
     """Listeners' names of one title; by default the title with the most resolved plays."""
     log, catalog, fact = _star(spark, root)
-    songs = plays.build_dim_songs(catalog)
-    if title is None:
-        played = fact.where(F.col("song_id").isNotNull()).select("song_id").join(songs.select("song_id", "title"), "song_id")
-        row = _top(played, ["title"])
-        title = "" if row is None else row["title"]
-    return title_audience_of(fact, plays.build_dim_users(log), songs, title)
+    users, songs = plays.build_dim_users(log), plays.build_dim_songs(catalog)
+    if title is not None:
+        return title_audience_of(fact, users, songs, title)
+    played = _resolved(fact).select("song_id").join(songs.select("song_id", "title"), "song_id")
+    chosen_songs = songs.join(most_frequent(played, ["title"]), "title", "left_semi")
+    return audience_of(fact, users, chosen_songs)
 
 
 def song_by_id(spark: SparkSession, root: str, song_id: str | None = None) -> DataFrame:
