@@ -98,14 +98,17 @@ def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/_snapshot={name}")
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to the current snapshot of the table (creating it when missing)."""
     spark = df.sparkSession
     name = _latest_snapshot(spark, path)
     if name is None:
-        replace_table(df, path)
-    else:
-        df.write.mode("append").parquet(f"{path}/_snapshot={name}")
+        replace_table(df, path, partition_by)
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/_snapshot={name}")
 
 
 def by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
