@@ -68,3 +68,8 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order``: a checkable preview instead of "any n rows"."""
+    return df.orderBy(*order).limit(n)
