@@ -376,6 +376,28 @@ def column_domain_profile(spark: SparkSession, root: str, columns: Sequence[str]
     return build_column_domain_profile(read_table(spark, root, "arrivals"), columns)
 
 
+def build_arrivals_by_port_month(clean: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Arrivals per port of entry and arrival month, with the port's label.
+
+    Records are counted per port code and month first (combined inside each task, so
+    the busiest port is one row per task before the shuffle); only then are the few
+    resulting rows labelled.
+    """
+    counts = clean.groupBy(
+        F.col("i94port").alias("port_code"), F.col("i94mon").try_cast("int").alias("arrival_month")
+    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    ports = bounded_broadcast(
+        label_lookup(code_lists).where(F.col("code_list") == "port").select(F.col("code").alias("_code"), F.col("label").alias("port"))
+    )
+    labelled = counts.join(ports, F.trim("port_code") == ports["_code"], "left")
+    return labelled.select("port_code", "port", "arrival_month", "arrivals")
+
+
+def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
+    """Where and when travellers arrive: cleaned arrival records per port and month."""
+    return build_arrivals_by_port_month(_clean(spark, root), read_table(spark, root, "code_lists"))
+
+
 # ---------------------------------------------------------------- monthly loads
 
 MONTH_PARTITIONS = ("arrival_year", "arrival_month")
@@ -527,3 +549,11 @@ def _domain_sql(c: str) -> str:
 
 
 COLUMN_DOMAIN_PROFILE_SQL = "\nUNION ALL\n".join(_domain_sql(c) for c in DOMAIN_COLUMNS)
+
+ARRIVALS_BY_PORT_MONTH_SQL = f"""
+WITH counts AS (SELECT i94port AS port_code, TRY_CAST(i94mon AS INTEGER) AS arrival_month, count(*) AS arrivals
+                FROM ({CLEAN_ARRIVALS_SQL}) GROUP BY 1, 2),
+     ports AS (SELECT code, label FROM ({_LOOKUP}) WHERE code_list = 'port')
+SELECT c.port_code, p.label AS port, c.arrival_month, c.arrivals
+FROM counts c LEFT JOIN ports p ON trim(c.port_code) = p.code
+"""

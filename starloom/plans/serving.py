@@ -136,6 +136,19 @@ def resolved_plays(spark: SparkSession, root: str) -> DataFrame:
     return fact.where(F.col("song_id").isNotNull() | F.col("artist_id").isNotNull())
 
 
+def build_plays_by_hour(fact: DataFrame) -> DataFrame:
+    """Plays and distinct users per UTC hour of day and subscription level."""
+    return fact.groupBy(F.hour("start_time").alias("hour"), "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("users")
+    )
+
+
+def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """When listening happens: plays and listeners per hour of day, free against paid."""
+    _, _, fact = _star(spark, root)
+    return build_plays_by_hour(fact)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _STAR = f"""
@@ -183,3 +196,9 @@ SELECT song_id, title, duration FROM ({plays.DIM_SONGS_SQL}) WHERE duration > 30
 RESOLVED_PLAYS_SQL = f"""
 SELECT * FROM ({plays.FACT_SONGPLAYS_SQL}) WHERE song_id IS NOT NULL OR artist_id IS NOT NULL
 """
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(start_time) AS INTEGER) AS "hour", level, count(*) AS plays, count(DISTINCT user_id) AS users
+FROM ({plays.FACT_SONGPLAYS_SQL})
+GROUP BY 1, 2
+"""

@@ -104,3 +104,7 @@ def test_visa_types_keep_their_keys(spark):
     b = {r.visatype: r.visa_type_key for r in arrivals.extend_visa_types(second, path).collect()}
     assert b["B2"] == a["B2"] and b["F1"] == a["F1"]
     assert sorted(b.values()) == [1, 2, 3, 4]
+
+
+def test_arrivals_by_port_month(spark, small_dir, duck):
+    assert_same_rows(arrivals.arrivals_by_port_month(spark, small_dir), duck, arrivals.ARRIVALS_BY_PORT_MONTH_SQL)

@@ -59,3 +59,7 @@ def test_lookup_filter_reaches_scan(spark, small_dir):
 
 def test_lookup_of_unknown_key_is_empty(spark, small_dir):
     assert keyed.session_item_lookup(spark, small_dir, -42, 0).count() == 0
+
+
+def test_plays_by_hour(spark, small_dir, duck):
+    assert_same_rows(serving.plays_by_hour(spark, small_dir), duck, serving.PLAYS_BY_HOUR_SQL)
