@@ -1,10 +1,10 @@
 """Session settings and shared working folders.
 
 Every job calls :func:`prepare` on the session it is given: the time functions of
-this library assume a UTC session, and adaptive execution keeps shuffles sized to
-the data.  Intermediate tables are written below the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``); a folder is only created when that setting is
-missing, which is the case for local sessions such as tests.
+this library assume a UTC session.  Intermediate tables are written below the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``); a folder is only
+created when that setting is missing, which is the case for local sessions such as
+tests.
 """
 
 from __future__ import annotations
@@ -14,19 +14,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on (UTC time zone, adaptive execution)."""
-    for key, value in _SETTINGS.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
+    """Set the session time zone to UTC, which the time functions of this library assume.
+
+    Performance settings (adaptive execution, skew splitting, partition sizes) are left
+    to the session; adaptive execution is on by default.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
@@ -39,6 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
