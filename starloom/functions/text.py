@@ -44,12 +44,19 @@ def plain_number_text(c: Column | str) -> Column:
     """A double as plain decimal text, without exponent; whole numbers have no fraction.
 
     Values between 1e-3 and 1e7 use the shortest text that reads back as the same
-    double; values outside use a fixed-point decimal form.
+    double; other values use a fixed-point form with up to 18 decimals.  NaN and the
+    infinities keep their names; values too large for the fixed-point form keep
+    Spark's own text.
     """
     c = _col(c)
     a = F.abs(c)
+    special = F.isnan(c) | (a == F.lit(float("inf")))
     short = c.cast("string")
-    fixed = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", "")
-    text = F.when((a >= F.lit(1e-3)) & (a < F.lit(1e7)), short).otherwise(fixed)
-    text = F.when(c == F.floor(c), F.when(a < F.lit(9.0e18), c.cast("bigint").cast("string")).otherwise(fixed)).otherwise(text)
+    fixed = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
+    text = (
+        F.when(special, short)
+        .when((c == F.floor(c)) & (a < F.lit(9.0e18)), c.cast("bigint").cast("string"))
+        .when((a >= F.lit(1e-3)) & (a < F.lit(1e7)), short)
+        .otherwise(F.coalesce(fixed, short))
+    )
     return F.when(c.isNotNull(), F.regexp_replace(text, r"\.0$", ""))

@@ -86,3 +86,11 @@ def test_play_keys(spark):
     r = df.select(play_key().alias("p"), hourly_play_key().alias("h")).collect()[0]
     assert r.p == hashlib.md5(b"338|4|1541105830796").hexdigest()
     assert r.h == hashlib.md5(b"3382018-11-01 20:57:10").hexdigest()
+
+
+def test_plain_number_text_edges(spark):
+    values = [(12345678.5,), (0.000012,), (1e30,), (float("nan"),), (float("inf"),), (-3.0,), (0.1,), (None,)]
+    got = [r[0] for r in spark.createDataFrame(values, "x double").select(plain_number_text("x")).collect()]
+    assert got[:2] == ["12345678.5", "0.000012"]
+    assert got[2] is not None and got[3] == "NaN" and got[4] == "Infinity"
+    assert got[5:] == ["-3", "0.1", None]
