@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.temporal import sas_date, weekday_sunday1
 from starloom.functions.text import whole_number_text
@@ -40,6 +41,11 @@ ARRIVAL_COLUMNS = {
     "admnum": "double", "fltno": "string", "visatype": "string",
 }
 
+# The arrivals columns as a schema, for readers of raw extracts.
+ARRIVALS_SCHEMA = T.StructType([
+    T.StructField(name, T.DoubleType() if kind == "double" else T.StringType()) for name, kind in ARRIVAL_COLUMNS.items()
+])
+
 # Nearly always empty columns that cleaning drops.
 SPARSE_COLUMNS = ("occup", "entdepu", "insnum")
 
