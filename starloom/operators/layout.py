@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.operators.loads import replace_table
+
 
 def keyed_layout(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str]) -> DataFrame:
     """Range-partition by the partition key and sort each partition by partition, then clustering key.
@@ -30,12 +32,13 @@ def write_keyed_table(
     clustering: Sequence[str],
     observation: Observation | None = None,
 ) -> None:
-    """Write ``df`` (already one row per full key) to ``path`` in keyed layout, replacing the folder.
+    """Write ``df`` (already one row per full key) to the table at ``path`` in keyed layout, as its
+    new snapshot (read it with :func:`starloom.operators.loads.read_table_folder`).
 
-    The same rows written again give the same files' content.  ``observation``, when
+    The same rows written again give the same content.  ``observation``, when
     given, receives the written row count as ``rows``.
     """
     out = keyed_layout(df, partition_key, clustering)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    replace_table(out, path)

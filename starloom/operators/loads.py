@@ -10,9 +10,9 @@ leaves the previous content readable and the table is never seen half written.
 Nothing is deleted; earlier snapshots stay for rollback until removed by the
 storage's own retention rules.
 
-Monthly tables use Spark's dynamic partition overwrite instead
-(:func:`replace_partitions`): a load replaces exactly the partitions present in its
-rows, staged until the job commits.
+Monthly tables keep a version per partition instead (:func:`replace_partitions`):
+a load writes its partitions as a new snapshot and commits one line per partition,
+so it replaces exactly the partitions present in its rows.
 """
 
 from __future__ import annotations
@@ -134,16 +134,53 @@ def load(df: DataFrame, path: str, mode: str, columns: Sequence[str] | None = No
         replace_table(df, path)
 
 
+_PARTITION_COMMITS = "_partition_commits"
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for; others stay as they are."""
-    # No repartition by the partition columns: one month would then land in one task.
-    # Each task writes its own file per partition it holds.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
+
+    The rows are written as a new snapshot, one folder per partition value; then one
+    commit line per written partition makes it that partition's current version.
+    Other partitions keep their versions, and nothing is deleted.
+    """
+    spark = df.sparkSession
+    name = _new_snapshot_name()
+    folders = [f"_part_{c}" for c in partition_by]
+    tagged = df.select("*", *[F.col(c).alias(f) for c, f in zip(partition_by, folders)])
+    tagged.write.mode("errorifexists").partitionBy(*folders).parquet(f"{path}/_snapshot={name}")
+    written = df.select(F.to_json(F.struct(*[F.col(c).alias(f"p{i}") for i, c in enumerate(partition_by)])).alias("values")).distinct()
+    written.select(F.to_json(F.struct("values", F.lit(name).alias("snapshot"))).alias("value")).coalesce(1).write.mode(
+        "append"
+    ).text(f"{path}/{_PARTITION_COMMITS}")
+
+
+def read_partitioned_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """The current version of every partition of a table written by :func:`replace_partitions`."""
+    folders = [f"_part_{c}" for c in partition_by]
+    try:
+        commits = spark.read.text(f"{path}/{_PARTITION_COMMITS}")
+    except AnalysisException:
+        raise LoadError(f"table {path!r} does not exist") from None
+    entry = F.from_json("value", "values string, snapshot string")
+    current = commits.select(entry.alias("e")).groupBy("e.values").agg(F.max("e.snapshot").alias("snapshot"))
+    versions = current.collect()  # one row per partition: bounded by the number of partitions
+    by_snapshot: dict[str, list[str]] = {}
+    for row in versions:
+        by_snapshot.setdefault(row["snapshot"], []).append(row["values"])
+    parts = []
+    for snapshot, values in sorted(by_snapshot.items()):
+        stored = spark.read.parquet(f"{path}/_snapshot={snapshot}")
+        key = F.to_json(F.struct(*[
+            F.col(f).cast(stored.schema[c].dataType).alias(f"p{i}") for i, (c, f) in enumerate(zip(partition_by, folders))
+        ]))
+        parts.append(stored.where(key.isin(values)).drop(*folders))
+    if not parts:
+        raise LoadError(f"table {path!r} has no partitions")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- keyed merges (pure DataFrame operators)

@@ -22,6 +22,7 @@ from starloom.operators.loads import (
     append_table,
     dense_ids,
     next_start,
+    read_partitioned_table,
     read_table_folder,
     replace_partitions,
     replace_table,
@@ -440,7 +441,7 @@ def load_arrival_month(batch: DataFrame, fact_path: str, visa_path: str) -> None
 
 
 def read_monthly_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    fact = spark.read.parquet(fact_path)
+    fact = read_partitioned_table(spark, fact_path, MONTH_PARTITIONS)
     columns = [FACT_RENAMES.get(c, c) for c in ARRIVAL_COLUMNS if c not in SPARSE_COLUMNS]
     columns = ["visa_type_key" if c == "visatype" else c for c in columns]
     rest = [c for c in columns if c != "record_id"]

@@ -112,3 +112,14 @@ def test_stage_rejects_unknown_target_before_writing(spark, small_dir):
     with pytest.raises(loads.LoadError):
         staging.stage_json_paths(spark, "staging_evnts", small_dir, root)
     assert not loads.table_exists(spark, f"{root}/staging_evnts")
+
+
+def test_replace_partitions_keeps_other_partitions(spark):
+    path = work_folder(spark, "monthly")
+    first = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 3, "n")], "y int, m int, v string")
+    loads.replace_partitions(first, path, ["y", "m"])
+    again = spark.createDataFrame([(1, 2, "b2"), (1, 2, "b3")], "y int, m int, v string")
+    loads.replace_partitions(again, path, ["y", "m"])
+    loads.replace_partitions(again, path, ["y", "m"])
+    got = sorted((r.y or 0, r.m, r.v) for r in loads.read_partitioned_table(spark, path, ["y", "m"]).collect())
+    assert got == [(0, 3, "n"), (1, 1, "a"), (1, 2, "b2"), (1, 2, "b3")]
