@@ -123,3 +123,34 @@ def test_replace_partitions_keeps_other_partitions(spark):
     loads.replace_partitions(again, path, ["y", "m"])
     got = sorted((r.y or 0, r.m, r.v) for r in loads.read_partitioned_table(spark, path, ["y", "m"]).collect())
     assert got == [(0, 3, "n"), (1, 1, "a"), (1, 2, "b2"), (1, 2, "b3")]
+
+
+def test_user_upserts_in_file_batches_equal_one_load(spark, tiny_dir):
+    log = spark.read.parquet(f"{tiny_dir}/activity_log.parquet")
+    lines = plays.user_play_lines(log).select(
+        "user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level",
+        "file_name", "ts", "line_no",
+    )
+    target = None
+    for month in ("log_data/2018/11/", "log_data/2018/12/", "log_data/2019/"):
+        batch = lines.where(F.col("file_name").startswith(month))
+        target = loads.upsert_latest(target, batch, ["user_id"], ["file_name", "ts", "line_no"])
+        target = spark.createDataFrame(target.collect(), target.schema)
+    again = loads.upsert_latest(target, lines.where(F.col("file_name").startswith("log_data/2019/")), ["user_id"],
+                                ["file_name", "ts", "line_no"])
+    want = {tuple(r) for r in loading.build_user_upserts(log).collect()}
+    assert {tuple(r)[:5] for r in target.collect()} == want == {tuple(r)[:5] for r in again.collect()}
+
+
+def test_song_inserts_in_folder_batches_equal_one_load(spark, tiny_dir):
+    catalog = spark.read.parquet(f"{tiny_dir}/song_catalog.parquet").withColumn("_batch", loading.song_batch())
+    folders = sorted(r[0] for r in catalog.select("_batch").distinct().collect())
+    order = ["_batch", "file_name", *plays.CATALOG_ORDER]
+    target = None
+    for chunk in (folders[: len(folders) // 2], folders[len(folders) // 2:], folders[:3]):
+        added = loads.insert_ignore(target, catalog.where(F.col("_batch").isin(chunk)), ["song_id"], order)
+        target = added if target is None else target.unionByName(added)
+        target = spark.createDataFrame(target.collect(), target.schema)
+    want = {tuple(r) for r in loading.build_song_inserts(spark.read.parquet(f"{tiny_dir}/song_catalog.parquet")).collect()}
+    assert {tuple(r[c] for c in loading.SONG_COLUMNS) for r in target.collect()} == want
+    assert target.count() == len(want)
