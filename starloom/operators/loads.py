@@ -50,6 +50,7 @@ def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` has a committed snapshot."""
     return _latest_snapshot(spark, path) is not None
 
 

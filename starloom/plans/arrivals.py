@@ -256,6 +256,7 @@ def build_arrivals_by_state(clean: DataFrame, clean_demographics: DataFrame) ->
 
 
 def is_missing(name: str, dtype: str) -> F.Column:
+    """NULL, or NaN for floating-point columns."""
     c = F.col(name)
     return c.isNull() | F.isnan(c) if dtype in ("double", "float") else c.isNull()
 
@@ -306,6 +307,8 @@ def clean_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned demographics; row counts before, after dropping and after deduplicating are
+    reported by observations when the result runs."""
     return build_clean_demographics(
         read_table(spark, root, "demographics"),
         Observation("demographics_before"), Observation("demographics_complete"), Observation("demographics_after"),
@@ -321,10 +324,12 @@ def dim_visa_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_arrival_calendar(calendar: DataFrame, path: str) -> None:
+    """Write the calendar as a table partitioned by year, month and week."""
     replace_table(calendar, path, partition_by=("arrival_year", "arrival_month", "arrival_week"))
 
 
 def read_arrival_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """The stored calendar with its partition columns back as ints, in dimension order."""
     cal = read_table_folder(spark, path)
     return cal.select(
         "arrdate", "arrival_day", F.col("arrival_week").cast("int"), F.col("arrival_month").cast("int"),
@@ -341,10 +346,12 @@ def dim_arrival_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country dimension: residence codes with label and mean temperature."""
     return build_dim_country(_clean(spark, root), read_table(spark, root, "code_lists"), read_table(spark, root, "temperatures"))
 
 
 def dim_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Demographics dimension: cleaned city rows in snake case with an id."""
     return build_dim_demographics(_clean_demographics(spark, root))
 
 
@@ -360,26 +367,32 @@ def fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_label_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records with their coded columns labelled from the code lists."""
     return build_code_label_decode(read_table(spark, root, "arrivals"), read_table(spark, root, "code_lists"))
 
 
 def country_average_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean recorded monthly temperature per country name as written."""
     return build_country_average_temperature(read_table(spark, root, "temperatures"))
 
 
 def race_count_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per-race population summed by state over the raw demographics rows."""
     return build_race_count_by_state(read_table(spark, root, "demographics"))
 
 
 def arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per destination state beside its foreign-born share of city population."""
     return build_arrivals_by_state(_clean(spark, root), _clean_demographics(spark, root))
 
 
 def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fraction of missing values per arrivals column."""
     return build_missing_value_profile(read_table(spark, root, "arrivals"))
 
 
 def column_domain_profile(spark: SparkSession, root: str, columns: Sequence[str] = DOMAIN_COLUMNS) -> DataFrame:
+    """Distinct values of chosen coded arrivals columns, to spot invalid codes."""
     return build_column_domain_profile(read_table(spark, root, "arrivals"), columns)
 
 
@@ -441,6 +454,7 @@ def load_arrival_month(batch: DataFrame, fact_path: str, visa_path: str) -> None
 
 
 def read_monthly_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The month-partitioned arrivals fact, current version of every month, in fact order."""
     fact = read_partitioned_table(spark, fact_path, MONTH_PARTITIONS)
     columns = [FACT_RENAMES.get(c, c) for c in ARRIVAL_COLUMNS if c not in SPARSE_COLUMNS]
     columns = ["visa_type_key" if c == "visatype" else c for c in columns]

@@ -87,6 +87,7 @@ def build_user_upserts(log: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """users after upserting every log file's user plays in file order."""
     return build_user_upserts(read_table(spark, root, "activity_log"))
 
 
@@ -98,6 +99,7 @@ def build_song_inserts(catalog: DataFrame) -> DataFrame:
 
 
 def insert_ignore(spark: SparkSession, root: str) -> DataFrame:
+    """songs after inserting every catalog folder in order, first row per song id."""
     return build_song_inserts(read_table(spark, root, "song_catalog"))
 
 
@@ -113,6 +115,7 @@ def build_dense_play_ids(log: DataFrame, start: int = 1) -> DataFrame:
 
 
 def dense_sequence_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plays numbered 1 to N in time order."""
     return build_dense_play_ids(read_table(spark, root, "activity_log"))
 
 
@@ -126,6 +129,7 @@ def build_new_keys_only(log: DataFrame) -> DataFrame:
 
 
 def new_keys_only(spark: SparkSession, root: str) -> DataFrame:
+    """December play lines of sessions that November never saw."""
     return build_new_keys_only(read_table(spark, root, "activity_log"))
 
 

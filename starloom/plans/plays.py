@@ -83,6 +83,7 @@ def build_dim_users(log: DataFrame) -> DataFrame:
 
 
 def time_parts(start_time: str = "start_time") -> list:
+    """hour, day, ISO week, month, year and weekday (Monday 0) of ``start_time``."""
     parts = calendar_parts(start_time)
     return [parts[k].alias(k) for k in ("hour", "day", "week", "month", "year")] + [
         weekday_monday0(start_time).alias("weekday")
@@ -146,42 +147,52 @@ def build_catalog_matches(log: DataFrame, catalog: DataFrame, on: str) -> DataFr
 # ---------------------------------------------------------------- jobs on a folder of raw tables
 
 def dim_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension of the catalog."""
     return build_dim_songs(read_table(spark, root, "song_catalog"))
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension of the catalog."""
     return build_dim_artists(read_table(spark, root, "song_catalog"))
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension of the log."""
     return build_dim_users(read_table(spark, root, "activity_log"))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of the log's plays."""
     return build_dim_time(read_table(spark, root, "activity_log"))
 
 
 def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays fact: distinct plays resolved to catalog songs."""
     return build_fact_songplays(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"))
 
 
 def song_lookup_resolve(spark: SparkSession, root: str) -> DataFrame:
+    """Every play line with the catalog song it resolves to."""
     return build_song_lookup_resolve(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"))
 
 
 def songplay_hash_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every play line with the hourly loader's hash key."""
     return build_songplay_hash_key(read_table(spark, root, "activity_log"))
 
 
 def exact_catalog_match(spark: SparkSession, root: str) -> DataFrame:
+    """Play lines paired with catalog rows equal in artist, title and duration."""
     return build_catalog_matches(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"), "exact")
 
 
 def rounded_catalog_match(spark: SparkSession, root: str) -> DataFrame:
+    """Play lines paired with catalog rows equal in artist, title and whole-second duration."""
     return build_catalog_matches(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"), "rounded")
 
 
 def title_only_match(spark: SparkSession, root: str) -> DataFrame:
+    """Play lines paired with catalog rows of the same title."""
     return build_catalog_matches(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"), "title")
 
 
