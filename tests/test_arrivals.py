@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import arrivals
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
     (arrivals.clean_arrivals, arrivals.CLEAN_ARRIVALS_SQL),
@@ -108,3 +108,37 @@ def test_visa_types_keep_their_keys(spark):
 
 def test_arrivals_by_port_month(spark, small_dir, duck):
     assert_same_rows(arrivals.arrivals_by_port_month(spark, small_dir), duck, arrivals.ARRIVALS_BY_PORT_MONTH_SQL)
+
+
+FACT_WITHOUT_KEY_SQL = f"""
+SELECT cicid AS record_id, i94yr, i94mon, i94cit, i94res AS country_residence_cd, i94port,
+       CASE WHEN arrdate <> 0 THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrdate,
+       i94mode, i94addr AS state_cd, depdate, i94bir, i94visa, count, dtadfile, visapost, entdepa, entdepd, matflag,
+       biryear, dtaddto, gender, airline, admnum, fltno, visatype
+FROM ({arrivals.CLEAN_ARRIVALS_SQL})
+"""
+
+
+def test_fact_rows_and_keys_match_the_visa_table(spark, small_dir, duck):
+    from starloom.operators.loads import read_table_folder, replace_table
+    from starloom.session import work_folder
+
+    clean = arrivals.build_clean_arrivals(spark.read.parquet(f"{small_dir}/arrivals.parquet"))
+    visa_path = work_folder(spark, "visatype")
+    replace_table(arrivals.build_dim_visa_type(clean), visa_path)
+    visa = read_table_folder(spark, visa_path)
+    fact = arrivals.build_fact_arrivals(clean, visa)
+    back = fact.join(visa.where("visatype IS NOT NULL"), "visa_type_key", "left").drop("visa_type_key")
+    assert_same_rows(back, duck, FACT_WITHOUT_KEY_SQL)
+
+
+def test_dim_demographics_rows_come_from_cleaned_input(spark, small_dir, duck):
+    dim = arrivals.dim_demographics(spark, small_dir)
+    assert dim.count() == dim.select("id").distinct().count()
+    renamed = {v: k for k, v in arrivals.DEMOGRAPHICS_RENAMES.items()}
+    back = dim.drop("id").withColumnsRenamed(renamed)
+    source = duck.execute("SELECT * FROM demographics").df()
+    got = rows_of(back.select(*source.columns).toPandas())
+    assert not (got - rows_of(source))
+    keys = duck.execute(f"SELECT count(*) FROM ({arrivals.CLEAN_DEMOGRAPHICS_SQL})").fetchall()[0][0]
+    assert back.select(*arrivals.DEMOGRAPHICS_KEY).distinct().count() == keys == dim.count()
