@@ -1,7 +1,7 @@
 """SAS datasets read as one table, one file per task.
 
 Spark has no SAS reader.  The files are listed by Spark (``binaryFile`` with the
-content column pruned, so no file is read on the driver), spread over tasks, and
+content column pruned, so no file is read on the Spark driver), spread over tasks, and
 each task decodes its files in chunks with pandas (``read_sas``: SAS transport
 "xport" files and ``sas7bdat`` datasets).  The paths must be readable by pandas on
 the executors: local or mounted file systems, or any scheme pandas supports.
