@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.joins import bounded_broadcast
 from starloom.operators.rows import first_per_key, latest_per_key
@@ -112,6 +113,17 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(f"{path}/_snapshot={name}")
 
 
+def to_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``df`` matched to ``schema`` by position, renamed and cast to the declared types.
+
+    The cast is strict: a value the declared type cannot hold fails the load rather than
+    turning into NULL.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise LoadError(f"query has {len(df.columns)} columns, table declares {len(schema.fields)}")
+    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+
+
 def by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rename the columns of ``df`` to ``columns``, matching by position."""
     if len(df.columns) != len(columns):

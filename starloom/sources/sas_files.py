@@ -1,4 +1,4 @@
-"""SAS datasets read as one table, one file per task.
+"""SAS datasets read as one table, the files spread over Spark tasks.
 
 Spark has no SAS reader.  The files are listed by Spark (``binaryFile`` with the
 content column pruned, so no file is read on the Spark driver), spread over tasks, and

@@ -154,3 +154,13 @@ def test_song_inserts_in_folder_batches_equal_one_load(spark, tiny_dir):
     want = {tuple(r) for r in loading.build_song_inserts(spark.read.parquet(f"{tiny_dir}/song_catalog.parquet")).collect()}
     assert {tuple(r[c] for c in loading.SONG_COLUMNS) for r in target.collect()} == want
     assert target.count() == len(want)
+
+
+def test_to_declared_casts_by_position_and_fails_on_bad_values(spark):
+    schema = spark.createDataFrame([], "id bigint, name string").schema
+    got = loads.to_declared(spark.createDataFrame([("7", 3)], "a string, b int"), schema)
+    assert got.dtypes == [("id", "bigint"), ("name", "string")] and tuple(got.collect()[0]) == (7, "3")
+    with pytest.raises(Exception):
+        loads.to_declared(spark.createDataFrame([("x", 1)], "a string, b int"), schema).collect()
+    with pytest.raises(loads.LoadError):
+        loads.to_declared(spark.range(1), schema)
