@@ -17,12 +17,13 @@ so it replaces exactly the partitions present in its rows.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,19 +154,23 @@ _PARTITION_COMMITS = "_partition_commits"
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
 
-    The rows are written as a new snapshot, one folder per partition value; then one
-    commit line per written partition makes it that partition's current version.
-    Other partitions keep their versions, and nothing is deleted.
+    The rows are written as a new snapshot, one folder per partition value; the written
+    partition values are gathered during that write (one entry per partition), and one
+    commit line per partition then makes it that partition's current version.  Other
+    partitions keep their versions, and nothing is deleted.
     """
     spark = df.sparkSession
     name = _new_snapshot_name()
     folders = [f"_part_{c}" for c in partition_by]
-    tagged = df.select("*", *[F.col(c).alias(f) for c, f in zip(partition_by, folders)])
+    value = F.to_json(F.struct(*[F.col(c).alias(f"p{i}") for i, c in enumerate(partition_by)]))
+    written = Observation(f"partitions-{name}")
+    tagged = df.select("*", *[F.col(c).alias(f) for c, f in zip(partition_by, folders)]).observe(
+        written, F.collect_set(value).alias("values")
+    )
     tagged.write.mode("errorifexists").partitionBy(*folders).parquet(f"{path}/_snapshot={name}")
-    written = df.select(F.to_json(F.struct(*[F.col(c).alias(f"p{i}") for i, c in enumerate(partition_by)])).alias("values")).distinct()
-    written.select(F.to_json(F.struct("values", F.lit(name).alias("snapshot"))).alias("value")).coalesce(1).write.mode(
-        "append"
-    ).text(f"{path}/{_PARTITION_COMMITS}")
+    commits = [(json.dumps({"values": v, "snapshot": name}),) for v in written.get["values"]]
+    if commits:
+        spark.createDataFrame(commits, "value string").coalesce(1).write.mode("append").text(f"{path}/{_PARTITION_COMMITS}")
 
 
 def read_partitioned_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
