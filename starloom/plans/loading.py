@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 from starloom.functions.temporal import epoch_millis
 from starloom.functions.text import digits_to_bigint
 from starloom.operators.joins import new_keys_only as anti_join_new_keys
-from starloom.operators.loads import dense_ids, insert_ignore as insert_first_rows, load, read_table_folder, replace_table
+from starloom.operators.loads import (
+    append_table,
+    dense_ids,
+    load,
+    next_start,
+    read_table_folder,
+    replace_table,
+    table_exists,
+)
+from starloom.operators.loads import insert_ignore as insert_first_rows
 from starloom.operators.loads import upsert_latest as upsert_rows
 from starloom.plans import plays
+from starloom.plans.plays import PLAY_PAGE
 from starloom.session import prepare, work_folder
 from starloom.sources.staging import busiest_run_date, stage_run_slice
 from starloom.sources.tables import read_table
@@ -114,6 +124,21 @@ def build_dense_play_ids(log: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
+def load_dense_play_ids(log: DataFrame, path: str) -> None:
+    """Add the log's plays that the table at ``path`` lacks, numbered on from its largest id
+    in time order; ids already given never change."""
+    spark = log.sparkSession
+    plays_in = build_dense_play_ids(log, start=1).drop("songplay_id")
+    if table_exists(spark, path):
+        known = read_table_folder(spark, path).select("start_time", "session_id", "item_in_session")
+        plays_in = plays_in.join(known, ["start_time", "session_id", "item_in_session"], "left_anti")
+    keys = plays_in.select(
+        F.unix_millis("start_time").alias("ts"), F.col("session_id").alias("sessionId"),
+        F.col("item_in_session").alias("itemInSession"), F.lit(PLAY_PAGE).alias("page"),
+    )
+    append_table(build_dense_play_ids(keys, start=next_start(spark, path, "songplay_id")), path)
+
+
 def dense_sequence_keys(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plays numbered 1 to N in time order."""
     return build_dense_play_ids(read_table(spark, root, "activity_log"))

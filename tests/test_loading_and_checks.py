@@ -164,3 +164,18 @@ def test_to_declared_casts_by_position_and_fails_on_bad_values(spark):
         loads.to_declared(spark.createDataFrame([("x", 1)], "a string, b int"), schema).collect()
     with pytest.raises(loads.LoadError):
         loads.to_declared(spark.range(1), schema)
+
+
+def test_dense_ids_loaded_in_two_steps_keep_their_numbers(spark, tiny_dir):
+    log = spark.read.parquet(f"{tiny_dir}/activity_log.parquet")
+    path = work_folder(spark, "play-ids")
+    early = log.where("ts < 1543600000000")
+    loading.load_dense_play_ids(early, path)
+    first = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in loads.read_table_folder(spark, path).collect()}
+    loading.load_dense_play_ids(log, path)
+    loading.load_dense_play_ids(log, path)
+    after = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in loads.read_table_folder(spark, path).collect()}
+    assert all(after[k] == v for k, v in first.items())
+    assert sorted(after.values()) == list(range(1, len(after) + 1))
+    later = sorted((k, v) for k, v in after.items() if k not in first)
+    assert [v for _, v in later] == list(range(len(first) + 1, len(after) + 1))
