@@ -41,4 +41,5 @@ def write_keyed_table(
     out = keyed_layout(df, partition_key, clustering)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    replace_table(out, path)
+    # No file-size cap: a cap would split a partition key over several files.
+    replace_table(out, path, options={"maxRecordsPerFile": "0"})

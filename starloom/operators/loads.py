@@ -56,10 +56,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _latest_snapshot(spark, path) is not None
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new, not yet current snapshot of the table at ``path``; returns its name."""
     name = _new_snapshot_name()
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/_snapshot={name}")
@@ -71,13 +71,13 @@ def commit_snapshot(spark: SparkSession, path: str, name: str) -> None:
     spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{path}/{_COMMITS}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
     """Make ``df`` the new content of the table at ``path``; returns the snapshot name.
 
     The snapshot is written first; the commit that makes it current happens only after
-    the write succeeded.
+    the write succeeded.  ``options`` go to the Parquet writer.
     """
-    name = write_snapshot(df, path, partition_by)
+    name = write_snapshot(df, path, partition_by, options)
     commit_snapshot(df.sparkSession, path, name)
     return name
 
