@@ -126,10 +126,10 @@ def build_dim_arrival_calendar(clean: DataFrame) -> DataFrame:
 
 
 def country_codes(code_lists: DataFrame) -> DataFrame:
-    """Country code list: trimmed code and trimmed label."""
+    """Country code list: trimmed code and trimmed label, each pair once."""
     return code_lists.where(F.col("code_list") == "country").select(
         F.trim("code").alias("code"), F.trim("label").alias("country_name")
-    )
+    ).distinct()
 
 
 def build_country_average_temperature(temperatures: DataFrame) -> DataFrame:
@@ -502,7 +502,7 @@ SELECT Country, avg(AverageTemperature) AS average_temperature FROM temperatures
 
 DIM_COUNTRY_SQL = f"""
 WITH res AS (SELECT DISTINCT i94res AS country_code FROM ({CLEAN_ARRIVALS_SQL})),
-     codes AS (SELECT trim(code) AS code, trim(label) AS country_name FROM code_lists WHERE code_list = 'country'),
+     codes AS (SELECT DISTINCT trim(code) AS code, trim(label) AS country_name FROM code_lists WHERE code_list = 'country'),
      temps AS (SELECT upper(trim(Country)) AS k, avg(AverageTemperature) AS average_temperature
                FROM temperatures GROUP BY upper(trim(Country)))
 SELECT r.country_code, c.country_name, t.average_temperature

@@ -142,3 +142,14 @@ def test_dim_demographics_rows_come_from_cleaned_input(spark, small_dir, duck):
     assert not (got - rows_of(source))
     keys = duck.execute(f"SELECT count(*) FROM ({arrivals.CLEAN_DEMOGRAPHICS_SQL})").fetchall()[0][0]
     assert back.select(*arrivals.DEMOGRAPHICS_KEY).distinct().count() == keys == dim.count()
+
+
+def test_country_names_are_unique_per_code_after_trimming(spark):
+    # made-up codes for the test: one label twice, once padded
+    codes = spark.createDataFrame(
+        [("country", "101", "ALBANIA"), ("country", " 101", " ALBANIA "), ("country", "101", "OTHER NAME")],
+        "code_list string, code string, label string")
+    clean = spark.createDataFrame([(101.0,), (101.0,), (None,)], "i94res double")
+    temps = spark.createDataFrame([("albania ", 10.0), ("Albania", None), ("Albania", 20.0)], "Country string, AverageTemperature double")
+    got = sorted((r.country_code or 0, r.country_name or "", r.average_temperature) for r in arrivals.build_dim_country(clean, codes, temps).collect())
+    assert got == [(0, "", None), (101.0, "ALBANIA", 15.0), (101.0, "OTHER NAME", None)]
