@@ -58,8 +58,10 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows missing any of the ``required`` columns are removed."""
-    return df.dropna(how="any", subset=list(required))
+    """Rows with NULL in any of the ``required`` columns are removed (NaN is a value here)."""
+    for c in required:
+        df = df.where(F.col(c).isNotNull())
+    return df
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

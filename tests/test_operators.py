@@ -94,3 +94,8 @@ def test_plain_number_text_edges(spark):
     assert got[:2] == ["12345678.5", "0.000012"]
     assert got[2] is not None and got[3] == "NaN" and got[4] == "Infinity"
     assert got[5:] == ["-3", "0.1", None]
+
+
+def test_drop_incomplete_rows_keeps_nan(spark):
+    df = spark.createDataFrame([(1.0, 1), (float("nan"), 2), (None, 3), (2.0, None)], "x double, y int")
+    assert sorted(r.y for r in rows.drop_incomplete_rows(df, ["x", "y"]).collect()) == [1, 2]
