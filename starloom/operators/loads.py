@@ -43,12 +43,21 @@ def _new_snapshot_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+def _latest_commit(spark: SparkSession, path: str) -> tuple[str, T.StructType] | None:
     try:
-        names = spark.read.text(f"{path}/{_COMMITS}")
+        log = spark.read.text(f"{path}/{_COMMITS}")
     except AnalysisException:
         return None  # no commit log: the table was never written
-    return names.agg(F.max("value")).collect()[0][0]
+    entry = F.from_json("value", "snapshot string, schema string")
+    latest = log.select(entry.alias("e")).orderBy(F.desc("e.snapshot")).limit(1).collect()
+    if not latest:
+        return None
+    return latest[0]["e"]["snapshot"], T.StructType.fromJson(json.loads(latest[0]["e"]["schema"]))
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    commit = _latest_commit(spark, path)
+    return None if commit is None else commit[0]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -66,9 +75,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), o
     return name
 
 
-def commit_snapshot(spark: SparkSession, path: str, name: str) -> None:
-    """Make a written snapshot the current content of the table at ``path``."""
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{path}/{_COMMITS}")
+def commit_snapshot(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
+    """Make a written snapshot the current content of the table at ``path``.
+
+    The commit line records the snapshot's schema, so an empty snapshot (which may hold
+    no Parquet file at all) still reads back with its columns.
+    """
+    line = json.dumps({"snapshot": name, "schema": schema.json()})
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{path}/{_COMMITS}")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
@@ -78,7 +92,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), op
     the write succeeded.  ``options`` go to the Parquet writer.
     """
     name = write_snapshot(df, path, partition_by, options)
-    commit_snapshot(df.sparkSession, path, name)
+    commit_snapshot(df.sparkSession, path, name, df.schema)
     return name
 
 
@@ -90,15 +104,17 @@ def replace_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]], root: str
     """
     written = {name: write_snapshot(df, f"{root}/{name}", parts) for name, (df, parts) in tables.items()}
     for name, snapshot in written.items():
-        commit_snapshot(tables[name][0].sparkSession, f"{root}/{name}", snapshot)
+        df = tables[name][0]
+        commit_snapshot(df.sparkSession, f"{root}/{name}", snapshot, df.schema)
 
 
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
     """The latest committed snapshot of the table at ``path``."""
-    name = _latest_snapshot(spark, path)
-    if name is None:
+    commit = _latest_commit(spark, path)
+    if commit is None:
         raise LoadError(f"table {path!r} does not exist")
-    return spark.read.parquet(f"{path}/_snapshot={name}")
+    name, schema = commit
+    return spark.read.schema(schema).parquet(f"{path}/_snapshot={name}")
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
