@@ -8,7 +8,7 @@ write has succeeded appends the snapshot's name to the table's commit log.  Read
 (:func:`read_table_folder`) use the latest committed snapshot, so a failed load
 leaves the previous content readable and the table is never seen half written.
 Nothing is deleted; earlier snapshots stay for rollback until removed by the
-storage's own retention rules.
+storage's own retention rules.  A table has one writer at a time.
 
 Monthly tables keep a version per partition instead (:func:`replace_partitions`):
 a load writes its partitions as a new snapshot and commits one line per partition,
