@@ -43,3 +43,15 @@ def write_keyed_table(
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     # No file-size cap: a cap would split a partition key over several files.
     replace_table(out, path, options={"maxRecordsPerFile": "0"})
+
+
+def clustered_for_partitions(df: DataFrame, partition_by: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write partitioned by ``partition_by``: range-partitioned on the
+    partition columns followed by ``spread`` columns, and sorted by the partition columns.
+
+    Each task then holds a contiguous range, so it writes into one or a few partition
+    folders (not one file per task per folder), and a partition value holding a large
+    share of the rows is split across tasks by the spread columns instead of landing in
+    one task.
+    """
+    return df.repartitionByRange(*partition_by, *spread).sortWithinPartitions(*partition_by)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.temporal import epoch_millis
 from starloom.functions.text import digits_to_bigint
 from starloom.operators.joins import new_keys_only as anti_join_new_keys
+from starloom.operators.layout import clustered_for_partitions
 from starloom.operators.loads import (
     append_table,
     dense_ids,
@@ -59,7 +60,7 @@ def partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     fact = plays.fact_songplays(spark, root)
     fact = fact.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     path = work_folder(spark, "songplays")
-    replace_table(fact, path, partition_by=("year", "month"))
+    replace_table(clustered_for_partitions(fact, ("year", "month"), ("start_time",)), path, partition_by=("year", "month"))
     back = read_table_folder(spark, path)
     return back.select(*plays.FACT_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
 
