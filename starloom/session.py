@@ -43,10 +43,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, set to a new local folder only when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a local session gets a new local folder; a cluster session must
+    name a shared folder, since a folder on one machine is not visible to the others.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="starloom-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
