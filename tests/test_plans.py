@@ -41,3 +41,19 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_play_dedupe_aggregates_before_the_shuffle(spark, small_dir):
     plan = plan_text(plays.fact_songplays(spark, small_dir))
     assert "partial_max" in plan
+
+
+def test_code_lookups_do_not_shuffle_the_records(spark, small_dir):
+    plan = plan_text(arrivals.code_label_decode(spark, small_dir))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == 7
+    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job,args,expected", [
+    (keyed.user_session_playlist, (42, 7), ["EqualTo(sessionId,7)"]),
+    (keyed.song_listeners, ("Some Title",), ["EqualTo(song,Some Title)"]),
+])
+def test_lookup_filters_reach_the_scan(spark, small_dir, job, args, expected):
+    pushed = [line for line in plan_text(job(spark, small_dir, *args)).splitlines() if "PushedFilters" in line]
+    assert pushed and all(e in pushed[0] for e in expected)
