@@ -71,6 +71,9 @@ DOMAIN_COLUMNS = ("i94mode", "i94visa", "visatype", "i94addr")
 # The state code that stands for every state not in the list.
 OTHER_STATES_CODE = "99"
 
+# Starts of country labels that mark a code as not a valid country of residence.
+INVALID_LABEL_PREFIXES = ("INVALID", "No Country Code")
+
 
 # ---------------------------------------------------------------- cleaning
 
@@ -216,11 +219,10 @@ def build_code_label_decode(arrivals: DataFrame, code_lists: DataFrame) -> DataF
     other_key = F.when(F.col("state_listed").isNull() & F.col("i94addr").isNotNull(), F.lit(OTHER_STATES_CODE))
     rows = rows.join(other, other_key == other["_state_other_code"], "left").drop("_state_other_code")
     state = F.coalesce("state_listed", "state_other")
-    invalid = F.when(F.col("i94res").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.col("residence").isNull()
-        | F.col("residence").startswith("INVALID")
-        | F.col("residence").startswith("No Country Code")
-    )
+    flagged = F.col("residence").isNull()
+    for prefix in INVALID_LABEL_PREFIXES:
+        flagged = flagged | F.col("residence").startswith(prefix)
+    invalid = F.when(F.col("i94res").isNull(), F.lit(None).cast("boolean")).otherwise(flagged)
     return rows.select(
         "cicid", "residence", "citizenship", "port", "mode", state.alias("state"), "visa_category",
         invalid.alias("invalid_residence"),
