@@ -14,8 +14,8 @@ JOBS = [
     plays.title_only_match, plays.log_exact_dedupe,
     keyed.plays_by_session, keyed.plays_by_user_session, keyed.listeners_by_song,
     serving.session_tracks, serving.user_session_titles, serving.title_audience, serving.long_songs,
-    serving.resolved_plays,
-    arrivals.clean_arrivals, arrivals.clean_demographics, arrivals.dim_country, arrivals.code_label_decode,
+    serving.resolved_plays, serving.plays_by_hour,
+    arrivals.clean_arrivals, arrivals.arrivals_by_port_month, arrivals.clean_demographics, arrivals.dim_country, arrivals.code_label_decode,
     arrivals.country_average_temperature, arrivals.race_count_by_state, arrivals.arrivals_by_state,
     arrivals.missing_value_profile, arrivals.column_domain_profile,
     checks.table_row_counts, checks.constraint_violations,
