@@ -40,7 +40,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 def test_play_dedupe_aggregates_before_the_shuffle(spark, small_dir):
     plan = plan_text(plays.fact_songplays(spark, small_dir))
-    assert "partial_max" in plan
+    assert "partial_max" in plan  # plays: last line per play, combined per task
+    assert "partial_min" in plan  # catalog: lowest song id per lookup key, combined per task
 
 
 def test_code_lookups_do_not_shuffle_the_records(spark, small_dir):
