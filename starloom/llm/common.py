@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import work_folder
+
 #: Longest piece of text hashed at once, in characters; longer texts are hashed in pieces.
 PIECE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -83,3 +85,21 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     for k in range(size):
         total = total * _ODD + words[k : len(words) - size + 1 + k]
     return mix(total)
+
+
+def saved(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written below the shared checkpoint folder and read back, which cuts its lineage."""
+    path = work_folder(spark, purpose)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def logistic_fit(x: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve from ``x`` to the chance of ``positive``, by damped Newton steps."""
+    n = positive.sum()
+    target = np.where(positive, (n + 1) / (n + 2), 1 / (len(positive) - n + 2))
+    x, w = np.stack((x, np.ones(len(x))), 1), np.zeros(2)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w = w + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * w)
+    return float(w[0]), float(w[1])

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import fold, labelled_texts, read_table, shingles, word_hashes
+from starloom.llm.common import fold, labelled_texts, logistic_fit, read_table, shingles, word_hashes
 
 WORD = re.compile(r"[^\W_]+")
 #: Letters of the word beginning that lends its toxic share to rare words.
@@ -142,18 +142,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, prior
     weights = np.concatenate((lucky["clean"].to_numpy(float), [1.0, float(clean)]))
     model = {"scores": scores, "rate": _tail_rate(values, weights), "share": float(share)}
     judged = sample.select("label", _passages(model)("text")["evidence"].alias("evidence")).toPandas()
-    return model | _calibrate(judged["evidence"].to_numpy(), judged["label"].to_numpy() > 0)
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> dict:
-    """Slope and offset of a logistic curve from evidence to the chance of the label, by Newton steps."""
-    n = toxic.sum()
-    target = np.where(toxic, (n + 1) / (n + 2), 1 / (len(toxic) - n + 2))
-    x, w = np.stack((np.log1p(evidence), np.ones(len(evidence))), 1), np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * w)
-    return {"slope": float(w[0]), "offset": float(w[1])}
+    slope, offset = logistic_fit(np.log1p(judged["evidence"].to_numpy()), judged["label"].to_numpy() > 0)
+    return model | {"slope": slope, "offset": offset}
 
 
 def _passages(model: dict, least: float = 0.5):
