@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from starloom.llm.common import mix, read_table, saved, shingles, word_hashes
 
@@ -69,7 +70,7 @@ def _shingle_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"], "shingles": [np.unique(shingles(word_hashes(t))).tobytes() for t in batch["text"]]})
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     def of(a: bytes, b: bytes) -> float:
         x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starloom.llm.common import fold, labelled_texts, logistic_fit, read_table, shingles, word_hashes
 
@@ -85,7 +86,7 @@ def _count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"kind": kind, "word": keys, "toxic": [by_kind[1][w] for w in keys], "clean": [by_kind[0][w] for w in keys]})
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _copy_key(texts: pd.Series) -> pd.Series:
     """The least shingle hash of a text: copies and near copies nearly always share it."""
     return texts.map(lambda t: int(min(shingles(word_hashes(t)), default=0) >> np.uint64(1)))
