@@ -21,6 +21,8 @@ from starloom.llm.common import mix, read_table, saved, shingles, word_hashes
 REGISTERS = 256
 #: 42 bands of 6 registers miss a pair of similarity 0.8 about three times in a million.
 BANDS, ROWS = 42, 6
+#: Texts of a band up to which all pairs are compared.
+SMALL = 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,9 +119,11 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
 def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Groups (``node``, ``root``) of different texts, a node being the ``xxhash64`` of a text.
 
-    In each band every text is first compared with the band's least text.  Then texts of
-    one band that are still in different groups are compared with each other, except that
-    pairs within the band's largest share of one group need no look.
+    In each band every text is first compared with the band's least text.  Bands whose
+    texts are then still in different groups are looked at again: every pair across groups
+    in bands of up to ``SMALL`` texts, and two texts drawn by hash against all others in
+    larger ones.  Such large bands come from passages that very many texts share; texts of
+    similarity 0.8 meet in about eleven bands, nearly all of them small.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text")
     keys = saved(
@@ -130,15 +134,17 @@ def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     links = _similar(spark, texts, shared.where("a != node").select("a", F.col("node").alias("b")), similarity)
     groups = connected(spark, links)
 
-    placed = shared.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("top"), F.count("*").alias("roots"))
-    open_bands = saved(spark, placed.join(largest.where("roots > 1"), "band"), "near-open")
-    others = open_bands.where("root != top").select("band", F.col("node").alias("a"), F.col("root").alias("one"))
-    more = (
-        others.join(open_bands, "band").where("one != root").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    )
-    more = _similar(spark, texts, more.distinct().join(shared.select("a", F.col("node").alias("b")).distinct(), ["a", "b"], "left_anti"), similarity)
+    placed = shared.join(groups, "node", "left").select("band", "a", "node", F.coalesce("root", "node").alias("root"))
+    drawn = F.struct(F.xxhash64("node", "band").alias("order"), "node", "root")
+    mixed = placed.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.array(F.min(drawn), F.max(drawn)).alias("chosen")
+    ).where("low < high").drop("low", "high")
+    mixed = saved(spark, placed.join(mixed, "band"), "near-mixed")
+    small, large = mixed.where(F.col("n") <= SMALL), mixed.where(F.col("n") > SMALL)
+    left = small.where("node != a").select("band", F.col("node").alias("x"), F.col("root").alias("of_x"))
+    pairs = left.join(small, "band").where("x < node and of_x != root").select("x", "node")
+    large = large.select("node", "root", F.explode("chosen").alias("x")).where("x.root != root").select(F.least("x.node", "node"), F.greatest("x.node", "node"))
+    more = _similar(spark, texts, pairs.union(large).toDF("a", "b"), similarity)
     return groups if more.isEmpty() else connected(spark, links.union(more))
 
 
