@@ -49,10 +49,11 @@ def weekday_sunday1(ts: Column | str) -> Column:
 def sas_date(days: Column | str, zero_is_missing: bool = True) -> Column:
     """SAS day count (days since 1960-01-01) to a date: the epoch plus floor(days).
 
-    NULL gives NULL; so does exactly 0 unless ``zero_is_missing`` is False, since
+    NULL and NaN give NULL; so does exactly 0 unless ``zero_is_missing`` is False, since
     the arrival extracts use 0 for an unknown date.
     """
     c = F.col(days) if isinstance(days, str) else days
+    c = F.when(~F.isnan(c), c)
     if zero_is_missing:
         c = F.when(c != F.lit(0.0), c)
     return F.date_add(F.lit(SAS_EPOCH).cast("date"), F.floor(c).cast("int"))

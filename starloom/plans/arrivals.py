@@ -264,14 +264,14 @@ def is_missing(name: str, dtype: str) -> F.Column:
 
 
 def build_missing_value_profile(arrivals: DataFrame) -> DataFrame:
-    """Fraction of rows where each column is NULL (or NaN); one aggregate pass over the table."""
+    """Fraction of rows where each column is NULL (or NaN), NULL for an empty table; one aggregate pass."""
     types = dict(arrivals.dtypes)
     sums = arrivals.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(is_missing(c, types[c])).alias(c) for c in arrivals.columns],
     )
     long = sums.unpivot("_rows", list(arrivals.columns), "column_name", "missing")
-    return long.select("column_name", (F.col("missing") / F.col("_rows")).cast("double").alias("missing_fraction"))
+    return long.select("column_name", F.try_divide("missing", "_rows").cast("double").alias("missing_fraction"))
 
 
 def value_text(name: str, dtype: str) -> F.Column:

@@ -99,3 +99,17 @@ def test_plain_number_text_edges(spark):
 def test_drop_incomplete_rows_keeps_nan(spark):
     df = spark.createDataFrame([(1.0, 1), (float("nan"), 2), (None, 3), (2.0, None)], "x double, y int")
     assert sorted(r.y for r in rows.drop_incomplete_rows(df, ["x", "y"]).collect()) == [1, 2]
+
+
+def test_missing_day_counts_have_no_date(spark):
+    from starloom.functions.temporal import sas_date
+
+    days = spark.createDataFrame([(1.0,), (float("nan"),), (0.0,), (None,)], "days double")
+    assert [str(r[0]) for r in days.select(sas_date("days")).collect()] == ["1960-01-02", "None", "None", "None"]
+
+
+def test_profile_of_an_empty_table(spark):
+    from starloom.plans.arrivals import build_missing_value_profile
+
+    got = build_missing_value_profile(spark.createDataFrame([], "a double, b double")).collect()
+    assert {r["column_name"]: r["missing_fraction"] for r in got} == {"a": None, "b": None}
