@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from starloom.llm.common import read_table, saved
 
 #: Lines end at a line break; clauses at punctuation followed by a space.
-LINE_ENDS = r"(?<=\n)|(?<=[.,;:!?] )"
+ENDS = ["\n", ". ", ", ", "; ", ": ", "! ", "? "]
+#: Marks the ends while a text is split; texts that hold it themselves are split by a slower pattern.
+MARK = "\x01"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,7 +27,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _bytes(text: Column) -> Column:
-    return F.regexp_replace(text, r"\s+$", "")
+    return F.rtrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
+def _lines(text: Column) -> Column:
+    """The lines and clauses of a text; together they are the text."""
+    marked = text
+    for end in ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.,;:!?] )")).otherwise(F.split(marked, MARK))
 
 
 def _chunks(text: Column) -> Column:
@@ -45,7 +55,7 @@ def _chunks(text: Column) -> Column:
         return _let(_let(F.transform(lines, lambda line: F.xxhash64(_bytes(line))), ends), part)
 
     keyed = lambda c: F.struct(c["text"].alias("text"), c["lines"].alias("lines"), F.xxhash64(_bytes(c["text"])).alias("key"))
-    return F.transform(_let(F.split(text, LINE_ENDS), cut), keyed)
+    return F.transform(_let(_lines(text), cut), keyed)
 
 
 def _remaining(text: Column, gone: Column, own: Column) -> Column:
@@ -71,13 +81,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     """
     owner = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1)).alias("owner")
     chunks = docs.where(F.length("text") > 0).select(owner, F.xxhash64("text").alias("text_key"), F.explode(_chunks(F.col("text"))).alias("chunk"))
-    chunks = chunks.where((F.col("chunk.lines") > 1) & (F.size(F.split(_bytes(F.col("chunk.text")), r"\s+")) >= min_words))
+    chunks = chunks.where("chunk.lines > 1").select("owner", "text_key", "chunk.key", _bytes(F.col("chunk.text")).alias("bytes"))
+    chunks = saved(spark, chunks, "chunks")  # texts are cut once for both uses below
     # grouping by the text itself compares the bytes; copies are combined before the shuffle
-    equal = chunks.groupBy(_bytes(F.col("chunk.text")).alias("bytes"), "chunk.key").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    equal = chunks.groupBy("bytes", "key").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
     # a key that stands for two different texts is left alone
-    repeated = equal.groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count("*").alias("texts")).where("n > 1 and texts = 1")
+    repeated = equal.groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count("*").alias("texts"), F.min("bytes").alias("bytes"))
+    repeated = repeated.where("n > 1 and texts = 1").where(F.size(F.split("bytes", r"\s+")) >= min_words)
     repeated = saved(spark, repeated.select("key", "first"), "repeated-chunks")
-    found = chunks.select("owner", "text_key", "chunk.key").distinct().join(repeated, "key")
+    found = chunks.select("owner", "text_key", "key").distinct().join(repeated, "key")
     marks = found.groupBy("owner", "text_key").agg(
         F.collect_list(F.when(F.col("owner") != F.col("first"), F.col("key"))).alias("gone"),
         F.collect_list(F.when(F.col("owner") == F.col("first"), F.col("key"))).alias("own"),
