@@ -80,19 +80,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     equal texts.  NULL and empty texts stay as they are, and so do all other columns.
     """
     owner = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1)).alias("owner")
-    chunks = docs.where(F.length("text") > 0).select(owner, F.xxhash64("text").alias("text_key"), F.explode(_chunks(F.col("text"))).alias("chunk"))
-    chunks = chunks.where("chunk.lines > 1").select("owner", "text_key", "chunk.key", _bytes(F.col("chunk.text")).alias("bytes"))
-    chunks = saved(spark, chunks, "chunks")  # texts are cut once for both uses below
+    texts = docs.where(F.length("text") > 0).select(owner, F.xxhash64("text").alias("text_key"), F.filter(_chunks(F.col("text")), lambda c: c["lines"] > 1).alias("chunks"))
+    chunks = texts.select("owner", F.explode("chunks").alias("chunk")).select("owner", "chunk.key", _bytes(F.col("chunk.text")).alias("bytes"))
     # grouping by the text itself compares the bytes; copies are combined before the shuffle
     equal = chunks.groupBy("bytes", "key").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    equal = equal.select("key", "first", F.when(F.col("n") > 1, F.size(F.split("bytes", r"\s+")) >= min_words).otherwise(False).alias("repeats"))
     # a key that stands for two different texts is left alone
-    repeated = equal.groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count("*").alias("texts"), F.min("bytes").alias("bytes"))
-    repeated = repeated.where("n > 1 and texts = 1").where(F.size(F.split("bytes", r"\s+")) >= min_words)
+    repeated = equal.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts"), F.max("repeats").alias("repeats")).where("repeats and texts = 1")
     repeated = saved(spark, repeated.select("key", "first"), "repeated-chunks")
-    found = chunks.select("owner", "text_key", "key").distinct().join(repeated, "key")
+    found = texts.select("owner", "text_key", F.explode(F.array_distinct(F.transform("chunks", lambda c: c["key"]))).alias("key")).join(repeated, "key")
     marks = found.groupBy("owner", "text_key").agg(
-        F.collect_list(F.when(F.col("owner") != F.col("first"), F.col("key"))).alias("gone"),
-        F.collect_list(F.when(F.col("owner") == F.col("first"), F.col("key"))).alias("own"),
+        F.collect_set(F.when(F.col("owner") != F.col("first"), F.col("key"))).alias("gone"),
+        F.collect_set(F.when(F.col("owner") == F.col("first"), F.col("key"))).alias("own"),
     )
     marks = saved(spark, marks, "repeated-marks")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, F.xxhash64("text").alias("text_key"))
