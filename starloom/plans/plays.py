@@ -103,12 +103,14 @@ def distinct_plays(log: DataFrame, values: list[str]) -> DataFrame:
     return latest_per_key(play_lines(log), ["sessionId", "itemInSession", "ts"], order=["file_name", "line_no"], values=values)
 
 
-def build_fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_fact_songplays(log: DataFrame, catalog: DataFrame, with_order: bool = False) -> DataFrame:
     """One row per distinct play, resolved to the catalog song equal in title, artist and duration.
 
     Plays are deduplicated before the lookup join, so the join sees each play once.
+    ``with_order`` adds ``_order``, the file and line that the play's values come from.
     """
-    plays = distinct_plays(log, ["userId", "level", "song", "artist", "length", "location", "userAgent"])
+    line = ["file_name", "line_no"] if with_order else []
+    plays = distinct_plays(log, ["userId", "level", "song", "artist", "length", "location", "userAgent", *line])
     resolved = resolve_song(plays, catalog)
     return resolved.select(
         play_key().alias("songplay_id"),
@@ -118,6 +120,7 @@ def build_fact_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *([F.struct(*line).alias("_order")] if line else []),
     )
 
 
