@@ -1,14 +1,17 @@
-"""Passages that repeat across documents, cut out by content-defined chunks of lines.
-
-A text is cut into lines, and long lines into clauses.  A chunk ends where the hash of a
-line is smaller than those of its neighbours, so equal passages are cut alike wherever
-they stand.  Chunks of several lines that occur more than once are removed except for
-their first occurrence.  Only Spark expressions are used.
+"""Passages that repeat across documents, found by a rolling hash over their lines.
+
+A text is cut into lines, long lines into clauses, and long clauses into pieces that end
+where the hash of a word says so; equal passages are thus cut alike wherever they stand.
+Every run of lines that is just long enough gets a hash.  Runs that occur more than once
+are compared by their bytes and removed except for their first occurrence; as they
+overlap, a longer passage goes from its first whole line to its last.  Only Spark
+expressions are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,11 @@ from starloom.llm.common import read_table, saved
 
 #: Lines end at a line break; clauses at punctuation followed by a space.
 ENDS = ["\n", ". ", ", ", "; ", ": ", "! ", "? "]
-#: Marks the ends while a text is split; texts that hold it themselves are split by a slower pattern.
+#: Clauses of more characters are cut further, before one word in PIECE_WORDS.
+LONG, PIECE_WORDS = 80, 4
+#: Marks the ends while a text is split; a text's own marks are written as the second of each pair meanwhile.
 MARK = "\x01"
+ESCAPES = [("\x02", "\x020"), (MARK, "\x021")]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,72 +37,86 @@ def _bytes(text: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """The lines and clauses of a text; together they are the text."""
-    marked = text
-    for end in ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
-    return F.when(F.contains(text, F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.,;:!?] )")).otherwise(F.split(marked, MARK))
+    """The lines, clauses and pieces of a text; together they are the text with its escapes."""
+    marked = reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), ESCAPES, text)
+    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ENDS, marked)
+
+    def pieces(clause: Column) -> Column:
+        cut = lambda word: F.when(F.pmod(F.xxhash64(word), F.lit(PIECE_WORDS)) == 0, F.concat(F.lit(MARK), word)).otherwise(word)
+        return F.when(F.length(clause) > LONG, F.split(F.array_join(F.transform(F.split(clause, " "), cut), " "), MARK)).otherwise(F.array(clause))
+
+    return F.filter(F.flatten(F.transform(F.split(marked, MARK), pieces)), lambda line: line != "")
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text, in order, as structs of ``text``, ``lines`` and ``key``; together they are the text."""
+def _runs(lines: Column, min_words: int) -> Column:
+    """The shortest runs of two or more lines with ``min_words`` words, one from each line on and one up to each line: ``key``, ``at`` and ``end``."""
 
-    def ends(hashes: Column) -> Column:
-        least = lambda h, i: F.when(
-            (i > 0) & (i < F.size(hashes) - 1) & (h < F.get(hashes, i - 1)) & (h <= F.get(hashes, i + 1)), i + 1
-        )
-        return F.concat(F.array(F.lit(0)), F.filter(F.transform(hashes, least), lambda e: e.isNotNull()), F.array(F.size(hashes)))
+    def run(at: Column, step: int) -> Column:
+        line = lambda k: F.when(at + step * k >= 0, F.get(lines, at + step * k))
+        found, words = F, line(0)["words"]
+        for n in range(2, max(2, min_words) + 1):
+            words = words + line(n - 1)["words"]
+            start = at if step > 0 else at - (n - 1)
+            value = F.struct(F.xxhash64(*[F.get(lines, start + k)["key"] for k in range(n)]).alias("key"), start.alias("at"), (start + n).alias("end"))
+            if step < 0:  # the run from its first line on is the same one, unless that is long enough without this line
+                value = F.when(words - line(0)["words"] >= min_words, value) if n > 2 else F.lit(None)
+            found = found.when(words >= min_words, value)
+        return found
 
-    def cut(lines: Column) -> Column:
-        part = lambda at: F.transform(
-            F.slice(at, 2, F.size(at)),
-            lambda end, i: F.struct(F.array_join(F.slice(lines, F.get(at, i) + 1, end - F.get(at, i)), "").alias("text"), (end - F.get(at, i)).alias("lines")),
-        )
-        return _let(_let(F.transform(lines, lambda line: F.xxhash64(_bytes(line))), ends), part)
+    return F.filter(F.concat(F.transform(lines, lambda _, at: run(at, 1)), F.transform(lines, lambda _, at: run(at, -1))), lambda r: r.isNotNull())
 
-    keyed = lambda c: F.struct(c["text"].alias("text"), c["lines"].alias("lines"), F.xxhash64(_bytes(c["text"])).alias("key"))
-    return F.transform(_let(_lines(text), cut), keyed)
 
+def _remaining(text: Column, runs: Column) -> Column:
+    """``text`` without the lines of ``runs``, which are in order."""
 
-def _remaining(text: Column, gone: Column, own: Column) -> Column:
-    """``text`` without the chunks of ``gone``, and without all but the first of each chunk of ``own``."""
+    def kept(lines: Column) -> Column:
+        part = lambda start, end: F.array_join(F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))), "")
+        before = lambda i: F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(0)
+        gaps = F.transform(runs, lambda r, i: part(before(i), r["at"]))
+        return F.concat(F.array_join(gaps, ""), part(before(F.size(runs)), F.size(lines)))
 
-    def kept(chunks: Column) -> Column:
-        def of(keys: Column) -> Column:
-            stays = lambda c, i: ~F.array_contains(gone, c["key"]) & (~F.array_contains(own, c["key"]) | (F.array_position(keys, c["key"]) == i + 1))
-            return F.array_join(F.transform(F.filter(chunks, stays), lambda c: c["text"]), "")
+    return reduce(lambda t, e: F.replace(t, F.lit(e[1]), F.lit(e[0])), reversed(ESCAPES), _let(_lines(text), kept))
 
-        return _let(F.transform(chunks, lambda c: c["key"]), of)
 
-    return _let(_chunks(text), kept)
+def _ambiguous(rows: DataFrame) -> DataFrame:
+    """The keys in ``rows`` that stand for runs of different bytes."""
+    of = lambda lines: F.transform("runs", lambda r: F.struct(r["key"].alias("key"), F.array_join(F.transform(F.slice(lines, r["at"] + 1, r["end"] - r["at"]), _bytes), MARK).alias("bytes")))
+    held = rows.where("runs is not null").select(F.explode(_let(_lines(F.col("row.text")), of)).alias("run"))
+    return held.select("run.*").distinct().groupBy("key").count().where("count > 1").select("key")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` without repeated chunks of at least two lines and ``min_words`` words.
+    """``docs`` without repeated runs of at least two lines and ``min_words`` words.
 
-    The first occurrence stays: the one in the document with the least id (documents
-    without an id come last), at its first place there.  Chunks count as equal only if
-    all their bytes are, up to white space at the end.  Rows that repeat a document keep
-    equal texts.  NULL and empty texts stay as they are, and so do all other columns.
+    Every line stays at its first place: in the document with the least id (documents
+    without an id come last), at the earliest position there.  Runs count as equal only if
+    all their bytes are, up to white space at the ends of lines.  Rows that repeat a
+    document keep equal texts.  NULL and empty texts stay as they are, and so do all other
+    columns.
     """
     owner = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1)).alias("owner")
-    texts = docs.where(F.length("text") > 0).select(owner, F.xxhash64("text").alias("text_key"), F.filter(_chunks(F.col("text")), lambda c: c["lines"] > 1).alias("chunks"))
-    chunks = texts.select("owner", F.explode("chunks").alias("chunk")).select("owner", "chunk.key", _bytes(F.col("chunk.text")).alias("bytes"))
-    # grouping by the text itself compares the bytes; copies are combined before the shuffle
-    equal = chunks.groupBy("bytes", "key").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
-    equal = equal.select("key", "first", F.when(F.col("n") > 1, F.size(F.split("bytes", r"\s+")) >= min_words).otherwise(False).alias("repeats"))
-    # a key that stands for two different texts is left alone
-    repeated = equal.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts"), F.max("repeats").alias("repeats")).where("repeats and texts = 1")
-    repeated = saved(spark, repeated.select("key", "first"), "repeated-chunks")
-    found = texts.select("owner", "text_key", F.explode(F.array_distinct(F.transform("chunks", lambda c: c["key"]))).alias("key")).join(repeated, "key")
-    marks = found.groupBy("owner", "text_key").agg(
-        F.collect_set(F.when(F.col("owner") != F.col("first"), F.col("key"))).alias("gone"),
-        F.collect_set(F.when(F.col("owner") == F.col("first"), F.col("key"))).alias("own"),
-    )
-    marks = saved(spark, marks, "repeated-marks")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, F.xxhash64("text").alias("text_key"))
-    rows = rows.join(marks, ["owner", "text_key"], "left")
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(_remaining(F.col("row.text"), F.col("gone"), F.col("own")))
+    text_key = F.xxhash64("text").alias("text_key")
+    line = lambda text: _let(_bytes(text), lambda b: F.struct(F.xxhash64(b).alias("key"), F.when(b == "", 0).otherwise(F.size(F.split(F.ltrim(b), r"\s+"))).alias("words")))
+    lines = saved(spark, docs.where(F.length("text") > 0).select(owner, text_key, F.transform(_lines(F.col("text")), line).alias("lines")), "passage-lines")
+    runs = lines.select("owner", "text_key", F.explode(_runs(F.col("lines"), min_words)).alias("run")).select("owner", "text_key", "run.*")
+    repeated = runs.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = saved(spark, repeated, "repeated-runs")
+
+    def marked(repeated: DataFrame) -> DataFrame:
+        """All rows, with the repeated runs of their texts; ``first`` tells whether the text is the first to hold a run."""
+        run = F.struct((F.col("owner") == F.col("first")).alias("first"), "key", "at", "end")
+        marks = runs.join(repeated, "key").groupBy("owner", "text_key").agg(F.collect_set(run).alias("runs"))
+        rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, text_key)
+        return saved(spark, rows.join(marks, ["owner", "text_key"], "left").select("row", "runs"), "repeated-marks")
+
+    rows = marked(repeated)
+    ambiguous = saved(spark, _ambiguous(rows), "ambiguous-runs")
+    if not ambiguous.isEmpty():
+        rows = marked(repeated.join(ambiguous, "key", "left_anti"))
+    # sorted by key and place, a run of the first text is a further occurrence if the one before it has its key
+    later = lambda runs: F.filter(runs, lambda r, i: ~r["first"] | ((i > 0) & F.get(runs, i - 1)["first"] & (F.get(runs, i - 1)["key"] == r["key"])))
+    places = F.array_sort(F.transform(_let(F.array_sort("runs"), later), lambda r: F.struct(r["at"].alias("at"), r["end"].alias("end"))))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_let(places, lambda runs: _remaining(F.col("row.text"), runs)))
     return rows.select(*[(text if c.lower() == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 

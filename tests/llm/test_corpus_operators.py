@@ -83,6 +83,30 @@ def test_repeated_passages_leave_their_first_place(spark):
         assert prose(i, 60)[:200] in got[i] and prose(50 + i, 60)[-200:] in got[i]
 
 
+@pytest.mark.parametrize("shape", ["clauses", "one sentence", "inside a sentence"])
+def test_short_repeated_passages_go_whole(spark, shape):
+    rows, shared = [], []
+    for k in range(30):
+        words = prose(700 + k, 55).replace(".", "").split()
+        if shape == "clauses":
+            words = [w + "," if i % 7 == 6 else w for i, w in enumerate(words)]
+        shared.append(" ".join(words))
+        around = ("", "") if shape == "inside a sentence" else (".", ".")
+        rows += [(100 * c + k, f"{prose(1000 * c + k, 40).rstrip('.')}{around[0]} {shared[k]}{around[1]} {prose(5000 * c + k, 40)}") for c in (1, 2)]
+    got = dict(repeated_passages.remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    before = dict(rows)
+    gone = [len(before[200 + k].split()) - len(got[200 + k].split()) for k in range(30)]
+    assert all(got[100 + k] == before[100 + k] for k in range(30))
+    assert min(gone) >= (25 if shape == "inside a sentence" else 55) and max(gone) <= 55
+
+
+def test_passages_keep_control_characters(spark):
+    # made-up text that holds the characters used as marks
+    odd = "\x01one\x02 two\x021 \x020three, " + prose(3, 60)
+    got = dict(repeated_passages.remove_repeated_passages(spark, spark.createDataFrame([(1, odd + "\n" + prose(4, 30)), (2, "\x01\x021 own\x02\n" + odd)], "doc_id long, text string")).collect())
+    assert got == {1: odd + "\n" + prose(4, 30), 2: "\x01\x021 own\x02\n"}
+
+
 def test_chat_round_trip(spark):
     # made-up turns that contain the template's own marks
     turns = [(1, 0, "user", "\\<turn></turn>\n### user: x"), (1, 1, "user", None), (1, 2, "assistant", "\\l:#"), (1, 3, "a: b", ""), (None, None, None, "x")]
