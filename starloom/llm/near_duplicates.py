@@ -161,27 +161,28 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, similarity: floa
     per_text = per_text.join(groups, F.col("text_key") == groups["node"], "left").select("text_key", "least", "n", F.coalesce("root", "text_key").alias("root"))
     per_text = saved(spark, per_text, "near-texts")
     whole = per_text.groupBy("root").agg(F.min("least").alias("group_id"), F.sum("n").alias("group_size"))
-    found = per_text.join(whole, "root").select("text_key", "group_id", "group_size", F.lit(True).alias("words"))
+    found = per_text.join(whole, "root").select("text_key", "root", "group_id", "group_size", F.lit(True).alias("words"))
     return nodes.join(found, ["text_key", "words"], "left").select(
-        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_key"
+        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_key", "root"
     )
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the least id, or a single row of it if repeated."""
     groups = near_duplicate_groups(spark, docs, similarity).where("group_size > 1")
-    first = groups.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")).alias("kept"))
+    # groups are told apart by their root: two of them can have the same least id, or none
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")).alias("kept"))
     grouped = saved(
         spark,
-        groups.select("text_key", "group_id").distinct().join(first, "group_id").select("text_key", "group_id", F.col("kept.doc_id").alias("id"), F.col("kept.text_key").alias("key")),
+        groups.select("text_key", "root").distinct().join(first, "root").select("text_key", "root", F.col("kept.doc_id").alias("id"), F.col("kept.text_key").alias("key")),
         "near-kept",
     )
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_key"))
     alone = rows.join(grouped, "text_key", "left_anti")
-    kept = rows.join(grouped.where("text_key = key"), "text_key").where(F.col("row.doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["group_id"])
+    kept = rows.join(grouped.where("text_key = key"), "text_key").where(F.col("row.doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["root"])
     return alone.select("row.*").union(kept.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(spark, read_table(spark, sf_dir, "documents")).drop("text_key")
+    return near_duplicate_groups(spark, read_table(spark, sf_dir, "documents")).drop("text_key", "root")

@@ -73,6 +73,13 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert ids.count(30) == 1 and 31 not in ids and 32 not in ids and len(ids) == docs.count() - 3
 
 
+def test_groups_with_the_same_or_no_least_id_stay_apart(spark):
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(1, a), (1, b), (2, a), (3, b), (None, c), (None, c)]
+    kept = near_duplicates.one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"] for r in kept)) == sorted([a, b, c])
+
+
 def test_repeated_passages_leave_their_first_place(spark):
     shared = prose(77, 90).replace(". ", ".\n")
     rows = [(i, f"{prose(i, 60)}\n{shared}\n{prose(50 + i, 60)}") for i in range(5)]
