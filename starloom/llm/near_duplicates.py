@@ -2,8 +2,9 @@
 
 Every shingle sends arrivals at a rate equal to its count; each register keeps the
 shingle that arrives first.  Two texts agree in a register with a chance equal to their
-probability Jaccard similarity.  Bands of registers propose pairs, exact shingle sets
-verify them, and connected texts form a group.
+probability Jaccard similarity.  Texts that repeat shingles get a second signature with
+equal rates, which does the same for the similarity of shingle sets.  Bands of registers
+propose pairs, the exact similarities verify them, and connected texts form a group.
 """
 
 from __future__ import annotations
@@ -50,6 +51,14 @@ def first_arrivals(items: np.ndarray, rates: np.ndarray, registers: int = REGIST
     return winner
 
 
+def _band_keys(items: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    rows = first_arrivals(items, rates)[: BANDS * ROWS].reshape(BANDS, ROWS)
+    key = np.arange(BANDS, dtype=np.uint64)
+    for column in rows.T:
+        key = mix(key * _STEP + column)
+    return key
+
+
 def _bands(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The band keys of every text that has words."""
     for batch in batches:
@@ -59,31 +68,44 @@ def _bands(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not len(found):
                 out.append(None)
                 continue
-            rows = first_arrivals(found, counts.astype(float))[: BANDS * ROWS].reshape(BANDS, ROWS)
-            key = np.arange(BANDS, dtype=np.uint64)
-            for column in rows.T:
-                key = mix(key * _STEP + column)
-            out.append(key.view(np.int64))
+            keys = [_band_keys(found, counts.astype(float))]
+            if counts.min() < counts.max():  # with equal counts both signatures are the same
+                keys.append(_band_keys(found, np.ones(len(found))))
+            out.append(np.unique(np.concatenate(keys)).view(np.int64))
         yield pd.DataFrame({"node": batch["node"], "bands": out}).dropna()
 
 
 def _shingle_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct shingles of every text, 8 bytes each, followed by their counts, 4 bytes each."""
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "shingles": [np.unique(shingles(word_hashes(t))).tobytes() for t in batch["text"]]})
+        found = [np.unique(shingles(word_hashes(t)), return_counts=True) for t in batch["text"]]
+        yield pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() + n.astype(np.uint32).tobytes() for s, n in found]})
+
+
+def similarities(x: np.ndarray, x_counts: np.ndarray, y: np.ndarray, y_counts: np.ndarray) -> tuple[float, float]:
+    """Jaccard similarity of two shingle sets, and probability Jaccard similarity of their counts."""
+    both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    of_sets = len(both) / (len(x) + len(y) - len(both))
+    a, b = x_counts[i].astype(float), y_counts[j].astype(float)
+    order = np.argsort(a / b, kind="stable")
+    a, b = a[order], b[order]
+    # a shingle comes first in both texts against those of larger ratio in x and of smaller ratio in y
+    above = x_counts.sum() - np.concatenate(([0.0], np.cumsum(a)))[:-1]
+    below = y_counts.sum() - b.sum() + np.concatenate(([0.0], np.cumsum(b)))[:-1]
+    return of_sets, float((1 / (above / a + below / b)).sum())
 
 
 @F.pandas_udf(DoubleType())
-def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    def of(a: bytes, b: bytes) -> float:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return both / (len(x) + len(y) - both)
+def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    def read(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        n = len(packed) // 12
+        return np.frombuffer(packed, np.uint64, n), np.frombuffer(packed, np.uint32, n, 8 * n)
 
-    return pd.Series([of(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
+    return pd.Series([max(similarities(*read(a), *read(b))) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
 def _similar(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets are at least so similar."""
+    """The pairs (``a``, ``b``) whose shingle sets or counts are at least so similar."""
     pairs = saved(spark, pairs.distinct(), "near-candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = texts.join(wanted, "node", "left_semi").mapInPandas(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"])
@@ -92,7 +114,7 @@ def _similar(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity
         spark,
         pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
         .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        .where(_jaccard("left", "right") >= similarity).select("a", "b"),
+        .where(_similarity("left", "right") >= similarity).select("a", "b"),
         "near-links",
     )
 
@@ -151,8 +173,8 @@ def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, its group (the least ``doc_id`` in it) and the group's number of documents.
 
-    Copies and texts linked by a shingle similarity of ``similarity`` or more share a
-    group.  A text that is NULL or has no words is alone.  A document without an id takes
+    Copies and texts linked by a similarity of ``similarity`` or more, of their shingle
+    sets or of their shingle counts, share a group.  A text that is NULL or has no words is alone.  A document without an id takes
     its group's id; repeated rows stay repeated.
     """
     nodes = saved(spark, docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False)).alias("words")), "near-documents")

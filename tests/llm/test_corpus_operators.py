@@ -66,6 +66,23 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert dict(zip(got["doc_id"], got["group_id"], strict=True)) == dict(enumerate(group))
 
 
+def test_texts_alike_by_sets_or_by_counts_are_linked(spark):
+    base, banner = prose(8, 300), "buy this very good thing "
+    menu = prose(9, 30) + " "
+    # made-up pages: a banner repeated in one of two copies; the same long menu around different short texts
+    texts = [base + " " + banner * 2, base + " " + banner * 400, menu * 60 + prose(10, 40), menu * 60 + prose(11, 40)]
+    got = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in got} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
+def test_probability_similarity_matches_its_definition():
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 5, 40), rng.integers(0, 5, 40)
+    want = sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in range(40) if x[i] and y[i])
+    items = np.arange(40, dtype=np.uint64)
+    assert near_duplicates.similarities(items[x > 0], x[x > 0], items[y > 0], y[y > 0])[1] == pytest.approx(want)
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = near_duplicates.one_per_group(spark, docs)
     ids = [r["doc_id"] for r in kept.collect()]
