@@ -119,6 +119,54 @@ def _similar(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity
     )
 
 
+def _rare_first(common: dict[int, int], similarity: float):
+    """Lists the rare shingles of every text, of which two texts so similar share at least one.
+
+    With each shingle come the shares of the text's counts (``mass``) and of its set
+    (``rest``) from that shingle on, which bound what two texts can still have in common.
+    """
+    keys = np.array(sorted(common), np.uint64)
+    ranks = np.array([common[int(k)] for k in keys], np.int64)
+
+    def of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, text in zip(batch["node"], batch["text"], strict=True):
+                found, counts = np.unique(shingles(word_hashes(text)), return_counts=True)
+                rank = np.zeros(len(found), np.int64)
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                    rank = np.where(keys[at] == found, ranks[at], 0)
+                order = np.lexsort((found, rank))
+                mass = 1 - (np.cumsum(counts[order]) - counts[order]) / max(counts.sum(), 1)
+                rest = 1 - np.arange(len(found)) / max(len(found), 1)
+                held = np.maximum(mass, rest) >= similarity - 1e-9
+                yield pd.DataFrame({"node": node, "shingle": found[order][held].view(np.int64), "mass": mass[held], "rest": rest[held] * len(found), "size": float(len(found))})
+
+    return of
+
+
+def _pairs_by_rare_shingles(spark: SparkSession, texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``nodes`` of different ``root``, among them all that are at least so similar.
+
+    Shingles are ordered by their frequency in a sample; any order finds all pairs, and
+    this one keeps the texts that share a listed shingle few.
+    """
+    chosen = texts.join(nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(1000), "node", "left_semi")
+    listed = "node long, shingle long, mass double, rest double, size double"
+    common = chosen.mapInPandas(_rare_first({}, 0.0), listed).groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(100_000).collect()
+    ranks = {r["shingle"] % 2**64: r["count"] for r in common}
+    found = texts.join(nodes, "node", "left_semi").mapInPandas(_rare_first(ranks, similarity), listed).dropDuplicates(["shingle", "node"])
+    found = saved(spark, found.join(nodes, "node"), "near-rare")
+    shared = found.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    found = found.join(shared, "shingle")
+    x, y = found.alias("x"), found.alias("y")
+    # the first shared shingle of a similar pair meets the bound of sets or that of counts
+    t = similarity
+    alike = (F.col("x.rest") >= t / (1 + t) * (F.col("x.size") + F.col("y.size")) - 1e-6) & (F.col("y.rest") >= t / (1 + t) * (F.col("x.size") + F.col("y.size")) - 1e-6)
+    alike = alike | ((F.col("x.mass") + F.col("y.mass") >= 3 * t - t * t - 1e-9) & (F.least("x.mass", "y.mass") >= t - 1e-9))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & alike).select("x.node", "y.node").distinct()
+
+
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
     """The group (``root``) of every node that has a link (``a``, ``b``).
 
@@ -143,9 +191,8 @@ def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
 
     In each band every text is first compared with the band's least text.  Bands whose
     texts are then still in different groups are looked at again: every pair across groups
-    in bands of up to ``SMALL`` texts, and two texts drawn by hash against all others in
-    larger ones.  Such large bands come from passages that very many texts share; texts of
-    similarity 0.8 meet in about eleven bands, nearly all of them small.
+    in bands of up to ``SMALL`` texts, and in larger ones every pair that rare shingles do
+    not rule out.  Such large bands come from passages that very many texts share.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text")
     keys = saved(
@@ -157,16 +204,15 @@ def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     groups = connected(spark, links)
 
     placed = shared.join(groups, "node", "left").select("band", "a", "node", F.coalesce("root", "node").alias("root"))
-    drawn = F.struct(F.xxhash64("node", "band").alias("order"), "node", "root")
-    mixed = placed.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.array(F.min(drawn), F.max(drawn)).alias("chosen")
-    ).where("low < high").drop("low", "high")
+    mixed = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
     mixed = saved(spark, placed.join(mixed, "band"), "near-mixed")
     small, large = mixed.where(F.col("n") <= SMALL), mixed.where(F.col("n") > SMALL)
     left = small.where("node != a").select("band", F.col("node").alias("x"), F.col("root").alias("of_x"))
     pairs = left.join(small, "band").where("x < node and of_x != root").select("x", "node")
-    large = large.select("node", "root", F.explode("chosen").alias("x")).where("x.root != root").select(F.least("x.node", "node"), F.greatest("x.node", "node"))
-    more = _similar(spark, texts, pairs.union(large).toDF("a", "b"), similarity)
+    large = saved(spark, large.select("node", "root").distinct(), "near-large")
+    if not large.isEmpty():
+        pairs = pairs.union(_pairs_by_rare_shingles(spark, texts, large, similarity))
+    more = _similar(spark, texts, pairs.toDF("a", "b"), similarity)
     return groups if more.isEmpty() else connected(spark, links.union(more))
 
 

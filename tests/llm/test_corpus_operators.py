@@ -83,6 +83,13 @@ def test_probability_similarity_matches_its_definition():
     assert near_duplicates.similarities(items[x > 0], x[x > 0], items[y > 0], y[y > 0])[1] == pytest.approx(want)
 
 
+def test_similar_texts_are_found_among_many_that_share_a_passage(spark):
+    page = prose(20, 60)
+    rows = [(i, f"{page} {prose(100 + i, 26)}") for i in range(2, 12_000)] + [(0, f"{page} {prose(21, 2)}"), (1, f"{page} {prose(22, 2)}")]
+    got = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in got.where("group_size > 1").collect()} == {0: 0, 1: 0}
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = near_duplicates.one_per_group(spark, docs)
     ids = [r["doc_id"] for r in kept.collect()]
