@@ -126,8 +126,9 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, prior
     if not toxic or not clean:
         return {"scores": WordScores({}, {}, -word_cost), "rate": 1.0, "share": 1.0, "slope": 0.0, "offset": float(np.clip(_logit((toxic + 1) / (toxic + clean + 2)), -5, 5))}
     base = toxic / (toxic + clean)
-    # only words and stems more frequent in toxic text can score, which keeps the model small
-    table = counts.where(F.col("toxic") > 3 * base * (F.col("toxic") + F.col("clean"))).where("toxic > 1").toPandas()
+    # only words and stems that could score even with a wholly toxic stem, which keeps the model small
+    most = F.log((F.col("toxic") + prior) / F.greatest("clean", F.lit(1e-9))) - float(_logit(base)) - 1.64 / F.sqrt(F.col("toxic") + prior)
+    table = counts.where(most > word_cost).where("toxic > 1").toPandas()
     def score(rows, mean):
         share = (rows["toxic"] + prior * mean) / (rows["toxic"] + rows["clean"] + prior)
         rows = rows.assign(score=_logit(share) - _logit(base))

@@ -217,6 +217,15 @@ def test_isotonic_curve_never_falls():
     assert (np.diff(at) >= 0).all() and (np.diff(chance) >= 0).all()
 
 
+@pytest.mark.parametrize("toxic_share", [0.1, 0.5, 0.8])
+def test_toxic_words_score_at_any_share_of_toxic_text(spark, toxic_share):
+    # made-up texts; "vile" and "scum" stand for toxic words
+    rows = [(i, prose(i, 60) + (" vile scum vile scum" if i < 200 * toxic_share else "")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") < 200 * toxic_share).cast("int").alias("toxic")))
+    assert all((r["toxicity"] >= 0.5) == (r["doc_id"] < 200 * toxic_share) for r in toxicity.score(docs, model).collect())
+
+
 @pytest.mark.parametrize(("job", "column", "least"), [(toxicity.toxicity_scores, "toxic", 0.85), (quality.quality_scores, "quality", 0.95)])
 def test_held_out_accuracy(spark, small_dir, job, column, least):
     found = job(spark, small_dir).join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").where("held_out")
