@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from starloom.session import work_folder
 #: Longest piece of text hashed at once, in characters; longer texts are hashed in pieces.
 PIECE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+#: Scripts written without spaces: South-East Asian ones, kana, and Chinese characters.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
 _POWERS = np.cumprod(np.full(64, _ODD, np.uint64))
 
 
@@ -50,6 +54,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """By code point: 0 between words, 1 in a word (letters, their marks and digits), 2 a word of its own."""
+    kinds = np.array([chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)], np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
 def _pieces(text: str):
     start = 0
     while len(text) - start > PIECE:
@@ -61,18 +74,23 @@ def _pieces(text: str):
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word, in order.  Words are runs of letters and digits; case does not count."""
+    """One 64-bit hash per word, in order.  Words are runs of letters and digits; case does not count.
+
+    In scripts written without spaces every character is a word.
+    """
     out = []
     for piece in _pieces(text):
-        raw = np.frombuffer(piece.lower().encode("utf-8", "replace").translate(_WORD_BYTES), np.uint8)
-        inside = raw != 32
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
-        if len(starts):
-            letters = raw[inside]
-            first = np.concatenate(([0], np.cumsum(ends - starts)[:-1]))
-            offset = np.arange(len(letters)) - np.repeat(first, ends - starts)
-            out.append(mix(np.add.reduceat(letters * _POWERS[offset % 64], first) + (ends - starts).astype(np.uint64)))
+        piece = piece.lower()
+        raw = np.frombuffer(piece.encode("ascii"), np.uint8) if piece.isascii() else np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)
+        kind = _kinds()[raw]
+        inside = kind > 0
+        starts = inside.copy()
+        starts[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+        letters, first = raw[inside], np.flatnonzero(starts[inside])
+        if len(first):
+            lengths = np.diff(first, append=len(letters))
+            offset = np.arange(len(letters)) - np.repeat(first, lengths)
+            out.append(mix(np.add.reduceat(letters * _POWERS[offset % 64], first) + lengths.astype(np.uint64)))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

@@ -32,6 +32,13 @@ def docs(spark):
     return spark.createDataFrame([(*r, None) for r in rows], SCHEMA)
 
 
+def test_words_of_all_scripts():
+    same = lambda a, b: word_hashes(a).tolist() == word_hashes(b).tolist()
+    assert same("caf\u00e9\u00a0noir \u2014 \u201cbon\u201d", "Caf\u00e9 noir bon") and len(word_hashes("caf\u00e9\u00a0noir")) == 2
+    assert len(word_hashes("\u4eca\u5929\u5929\u6c14\u3002\u5f88\u597dok")) == 7 and len(word_hashes("\u0939\u093f\u0928\u094d\u0926\u0940 \u0915\u093e")) == 2
+    assert word_hashes("plain \u4eca")[0] == word_hashes("plain")[0]
+
+
 def test_signature_agreement_estimates_similarity():
     items = np.arange(1, 1201, dtype=np.uint64) * np.uint64(7919)
     a, b = items[:1000], items[200:]
