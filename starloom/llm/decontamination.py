@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read_table, shingles, word_hashes
 
+#: Halves of fewer words may differ in one word instead: it alone can break most of their five-word runs.
+SHORT = 14
 #: Items per block of the index, and items per index; a longer benchmark takes several indexes.
 BLOCK, PER_INDEX = 16, 20_000
 
@@ -24,6 +26,17 @@ def _runs(words: np.ndarray, size: int = 0) -> tuple[int, np.ndarray]:
     return size, np.unique(shingles(words, size))
 
 
+def edits(half: np.ndarray, words: np.ndarray) -> int:
+    """The least number of words to change, insert or leave out to find ``half`` somewhere in ``words``."""
+    at = np.arange(len(words) + 1)
+    least = np.zeros(len(words) + 1, int)
+    for word in half:
+        step = least + 1
+        step[1:] = np.minimum(step[1:], least[:-1] + (words != word))
+        least = np.minimum.accumulate(step - at) + at
+    return int(least.min())
+
+
 def build_index(items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> dict:
     """Postings sorted by term, with the best score of every term in every block of items."""
     items = sorted(((i, w) for i, w in ((i, word_hashes(t)) for i, t in items) if len(w) >= 5), key=lambda x: (len(x[1]), x[0]))
@@ -39,7 +52,7 @@ def build_index(items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75)
     best = np.zeros(len(slot))
     np.maximum.at(best, where, score)
     whole = np.bincount(of, score, len(items))
-    parts = [[_runs(w)] if len(w) < 10 else [_runs(w[: len(w) // 2], 5), _runs(w[len(w) // 2 :], 5)] for _, w in items]
+    parts = [[(*_runs(w), None)] if len(w) < 10 else [(*_runs(half, 5), half if len(half) < SHORT else None) for half in (w[: len(w) // 2], w[len(w) // 2 :])] for _, w in items]
     return {
         "ids": [i for i, _ in items], "terms": terms, "item": of, "score": score, "start": np.searchsorted(term, np.arange(len(terms) + 1)), "whole": whole,
         "block": slot % max(blocks, 1), "best": best, "block_start": np.searchsorted(slot // max(blocks, 1), np.arange(len(terms) + 1)),
@@ -78,10 +91,10 @@ def leaked_items(text: str | None, index: dict, share: float, overlap: float) ->
         runs = {}
         for item in retrieve(index, known[known >= 0], share):
             parts = index["parts"][item]
-            for size, _ in parts:
+            for size, _, _ in parts:
                 if size not in runs:
                     runs[size] = shingles(words[start : start + 2 * step], size)
-            if min(np.isin(own, runs[size]).mean() for size, own in parts) >= overlap:
+            if all(np.isin(own, runs[size]).mean() >= overlap or (half is not None and edits(half, words[start : start + 2 * step]) <= 1) for size, own, half in parts):
                 found.add(index["ids"][item])
     return sorted(found)
 
@@ -91,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overla
 
     A passage retrieves an item if its BM25 score reaches ``share`` of the score of the
     item's own text, and holds it if it has ``overlap`` of the five-word runs of both its
-    halves.  Items of under ten words must occur word for word; those of under five words,
+    halves; a half of under ``SHORT`` words may also differ in one word.  Items of under ten words must occur word for word; those of under five words,
     without text or without id cannot be told from ordinary text and are never reported.
     NULL and empty texts hold nothing; all rows are kept.
     """

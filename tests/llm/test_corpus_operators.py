@@ -163,6 +163,17 @@ def test_leaks_match_plain_search(spark, docs):
     assert all(r["leaked_items"] == ([3] if r["doc_id"] is not None and r["doc_id"] < 10 else []) for r in got)
 
 
+@pytest.mark.parametrize("length", [10, 14, 20, 26, 27, 30])
+def test_leaks_with_a_changed_word_are_found(length):
+    item = prose(length, length).split()
+    index = decontamination.build_index([(1, " ".join(item)), *((k, prose(300 + k, 40)) for k in range(2, 40))])
+    for at in range(length):
+        for new in (["other"], [], [item[at], "other"]):
+            text = " ".join([prose(80, 50), *item[:at], *new, *item[at + 1 :], prose(81, 50)])
+            assert decontamination.leaked_items(text, index, 0.6, 0.5) == [1]
+    assert decontamination.leaked_items(" ".join([prose(80, 50), *item[: length // 2], prose(81, 50)]), index, 0.4, 0.5) == []
+
+
 def test_block_bounds_lose_no_item():
     index = decontamination.build_index([(k, prose(k % 50, 30 + k % 20)) for k in range(100)])
     for k in range(0, 100, 7):
