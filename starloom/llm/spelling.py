@@ -19,7 +19,7 @@ from starloom.llm.common import saved
 #: Runs of Latin letters.
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: Most words of a block, and most code points compared at once.
-BLOCK, CELLS = 1024, 1 << 23
+BLOCK, CELLS = 1024, 1 << 20
 _THIRDS = 3
 
 
