@@ -27,31 +27,19 @@ def keyed_layout(df: DataFrame, partition_key: Sequence[str], clustering: Sequen
 
 def write_keyed_table(
     df: DataFrame,
-    path: str,
+    table: str,
     partition_key: Sequence[str],
     clustering: Sequence[str],
     observation: Observation | None = None,
 ) -> None:
-    """Write ``df`` (already one row per full key) to the table at ``path`` in keyed layout, as its
-    new snapshot (read it with :func:`starloom.operators.loads.read_table_folder`).
+    """Make ``df`` (already one row per full key) the content of ``table``, in keyed layout.
 
     The same rows written again give the same content.  ``observation``, when
     given, receives the written row count as ``rows``.
     """
-    out = keyed_layout(df, partition_key, clustering)
-    if observation is not None:
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    # No file-size cap: a cap would split a partition key over several files.
-    replace_table(out, path, options={"maxRecordsPerFile": "0"})
-
-
-def clustered_for_partitions(df: DataFrame, partition_by: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    """Arrange rows for a write partitioned by ``partition_by``: range-partitioned on the
-    partition columns followed by ``spread`` columns, and sorted by the partition columns.
+    def arrange(rows: DataFrame) -> DataFrame:
+        rows = keyed_layout(rows, partition_key, clustering)
+        return rows if observation is None else rows.observe(observation, F.count(F.lit(1)).alias("rows"))
 
-    Each task then holds a contiguous range, so it writes into one or a few partition
-    folders (not one file per task per folder), and a partition value holding a large
-    share of the rows is split across tasks by the spread columns instead of landing in
-    one task.
-    """
-    return df.repartitionByRange(*partition_by, *spread).sortWithinPartitions(*partition_by)
+    # No file-size cap: a cap would split a partition key over several files.
+    replace_table(df, table, arrange=arrange, options={"maxRecordsPerFile": "0"})

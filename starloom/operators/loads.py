@@ -1,133 +1,81 @@
-"""Load modes for Parquet tables: replace, append by position, upsert, insert-ignore, new keys only,
-dense ids and per-partition replacement.
-
-Plain Parquet has no transactions, and overwriting a folder deletes it before the
-new files exist.  A table written by :func:`replace_table` is therefore a folder of
-snapshots: every load writes a complete new snapshot folder, and only after that
-write has succeeded appends the snapshot's name to the table's commit log.  Readers
-(:func:`read_table_folder`) use the latest committed snapshot, so a failed load
-leaves the previous content readable and the table is never seen half written.
-Nothing is deleted; earlier snapshots stay for rollback until removed by the
-storage's own retention rules.  A table has one writer at a time.
-
-Monthly tables keep a version per partition instead (:func:`replace_partitions`):
-a load writes its partitions as a new snapshot and commits one line per partition,
-so it replaces exactly the partitions present in its rows.
+"""Load modes for tables: replace, append by position, upsert, insert-ignore, new keys only, dense
+ids and per-partition replacement.
+
+Tables are Spark's own, named ``database.table``; their names survive the session when it has a
+persistent catalog.  Spark checks column counts and types before it writes anything, so a
+mistyped load leaves its target alone.  Content that replaces an existing table is computed in
+full first, in the shared checkpoint folder, so a query that fails leaves the table as it was
+(and may read the table that it replaces).  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.rows import first_per_key, latest_per_key
+from starloom.session import work_folder
 
 LOAD_MODES = ("append", "replace")
 
-_COMMITS = "_commits"
-
 
 class LoadError(ValueError):
     """A load that was rejected before touching its target."""
 
 
-def _new_snapshot_name() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _latest_commit(spark: SparkSession, path: str) -> tuple[str, T.StructType] | None:
-    try:
-        log = spark.read.text(f"{path}/{_COMMITS}")
-    except AnalysisException:
-        return None  # no commit log: the table was never written
-    entry = F.from_json("value", "snapshot string, schema string")
-    latest = log.select(entry.alias("e")).orderBy(F.desc("e.snapshot")).limit(1).collect()
-    if not latest:
-        return None
-    return latest[0]["e"]["snapshot"], T.StructType.fromJson(json.loads(latest[0]["e"]["schema"]))
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    commit = _latest_commit(spark, path)
-    return None if commit is None else commit[0]
+def stored_copy(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: computed once, however often it is used."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` has a committed snapshot."""
-    return _latest_snapshot(spark, path) is not None
-
-
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
-    """Write ``df`` as a new, not yet current snapshot of the table at ``path``; returns its name."""
-    name = _new_snapshot_name()
-    writer = df.write.mode("errorifexists").options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/_snapshot={name}")
-    return name
-
-
-def commit_snapshot(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
-    """Make a written snapshot the current content of the table at ``path``.
-
-    The commit line records the snapshot's schema, so an empty snapshot (which may hold
-    no Parquet file at all) still reads back with its columns.
-    """
-    line = json.dumps({"snapshot": name, "schema": schema.json()})
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{path}/{_COMMITS}")
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """``table`` as last written, also when another session (such as a stream's) wrote it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> str:
-    """Make ``df`` the new content of the table at ``path``; returns the snapshot name.
+def replace_table(
+    df: DataFrame, table: str, partition_by: Sequence[str] = (), arrange: Callable[[DataFrame], DataFrame] | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Make ``df`` the content of ``table``, creating the table when it is missing.
 
-    The snapshot is written first; the commit that makes it current happens only after
-    the write succeeded.  ``options`` go to the Parquet writer.
+    A partitioned table gets a few files per partition: rows are gathered by partition, and
+    large partitions are split.  ``arrange`` lays the rows out in another way for the write;
+    ``options`` go to the Parquet writer.
     """
-    name = write_snapshot(df, path, partition_by, options)
-    commit_snapshot(df.sparkSession, path, name, df.schema)
-    return name
+    if df.sparkSession.catalog.tableExists(table):
+        df = stored_copy(df, "replacement")
+    df = arrange(df) if arrange else df.hint("rebalance", *partition_by) if partition_by else df
+    writer = df.write.format("parquet").mode("overwrite").options(**(options or {}))
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
 
 
-def replace_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]], root: str) -> None:
-    """Replace several tables below ``root`` together: every snapshot is written before any is
-    committed, so a failure leaves all tables as they were.
+def replace_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]], database: str) -> None:
+    """Replace several tables of ``database``; all contents are computed before the first table changes.
 
     ``tables`` maps a table name to (content, partition columns).
     """
-    written = {name: write_snapshot(df, f"{root}/{name}", parts) for name, (df, parts) in tables.items()}
-    for name, snapshot in written.items():
-        df = tables[name][0]
-        commit_snapshot(df.sparkSession, f"{root}/{name}", snapshot, df.schema)
+    ready = {name: (stored_copy(df, name), parts) for name, (df, parts) in tables.items()}
+    for name, (df, parts) in ready.items():
+        df = df.hint("rebalance", *parts) if parts else df
+        writer = df.write.format("parquet").mode("overwrite")
+        (writer.partitionBy(*parts) if parts else writer).saveAsTable(f"{database}.{name}")
 
 
-def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed snapshot of the table at ``path``."""
-    commit = _latest_commit(spark, path)
-    if commit is None:
-        raise LoadError(f"table {path!r} does not exist")
-    name, schema = commit
-    return spark.read.schema(schema).parquet(f"{path}/_snapshot={name}")
-
-
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add the rows of ``df`` to the current snapshot of the table (creating it when missing)."""
+def append_table(df: DataFrame, table: str) -> None:
+    """Add the rows of ``df`` to ``table`` by column name, creating the table when it is missing."""
     spark = df.sparkSession
-    name = _latest_snapshot(spark, path)
-    if name is None:
-        replace_table(df, path, partition_by)
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/_snapshot={name}")
+    if spark.catalog.tableExists(table):
+        df.select(*spark.table(table).columns).write.insertInto(table)
+    else:
+        replace_table(df, table)
 
 
 def to_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -141,15 +89,8 @@ def to_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
 
 
-def by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rename the columns of ``df`` to ``columns``, matching by position."""
-    if len(df.columns) != len(columns):
-        raise LoadError(f"query has {len(df.columns)} columns, target has {len(columns)}")
-    return df.toDF(*columns)
-
-
-def load(df: DataFrame, path: str, mode: str, columns: Sequence[str] | None = None) -> None:
-    """Load a query result into the table at ``path``: ``append`` adds rows, ``replace`` swaps the content.
+def load(df: DataFrame, table: str, mode: str, columns: Sequence[str] | None = None) -> None:
+    """Load a query result into ``table``: ``append`` adds rows by position, ``replace`` swaps the content.
 
     The mode is checked before anything is written, so a mistyped mode never empties
     the target.  ``columns`` renames the result's columns by position.
@@ -157,64 +98,44 @@ def load(df: DataFrame, path: str, mode: str, columns: Sequence[str] | None = No
     if mode not in LOAD_MODES:
         raise LoadError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
     if columns is not None:
-        df = by_position(df, columns)
-    if mode == "append":
-        append_table(df, path)
+        if len(df.columns) != len(columns):
+            raise LoadError(f"query has {len(df.columns)} columns, target has {len(columns)}")
+        df = df.toDF(*columns)
+    if mode == "append" and df.sparkSession.catalog.tableExists(table):
+        df.write.insertInto(table)
     else:
-        replace_table(df, path)
+        replace_table(df, table)
 
 
-_PARTITION_COMMITS = "_partition_commits"
+@contextmanager
+def _only_partitions_with_rows(spark: SparkSession) -> Iterator[None]:
+    """Inside, an overwriting insert replaces only the partitions that it has rows for."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
+def replace_partitions(df: DataFrame, table: str, partition: str, loaded: Sequence = ()) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for, in one job; others stay as they are.
 
-    The rows are written as a new snapshot, one folder per partition value; the written
-    partition values are gathered during that write (one entry per partition), and one
-    commit line per partition then makes it that partition's current version.  Other
-    partitions keep their versions, and nothing is deleted.
+    Partitions named in ``loaded`` that have no rows any more are dropped.  The table is
+    created when it is missing.
     """
     spark = df.sparkSession
-    name = _new_snapshot_name()
-    folders = [f"_part_{c}" for c in partition_by]
-    value = F.to_json(F.struct(*[F.col(c).alias(f"p{i}") for i, c in enumerate(partition_by)]))
-    written = Observation(f"partitions-{name}")
-    tagged = df.select("*", *[F.col(c).alias(f) for c, f in zip(partition_by, folders)]).observe(
-        written, F.collect_set(value).alias("values")
-    )
-    tagged.write.mode("errorifexists").partitionBy(*folders).parquet(f"{path}/_snapshot={name}")
-    commits = [(json.dumps({"values": v, "snapshot": name}),) for v in written.get["values"]]
-    if commits:
-        spark.createDataFrame(commits, "value string").coalesce(1).write.mode("append").text(f"{path}/{_PARTITION_COMMITS}")
-
-
-def read_partitioned_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """The current version of every partition of a table written by :func:`replace_partitions`."""
-    folders = [f"_part_{c}" for c in partition_by]
-    try:
-        commits = spark.read.text(f"{path}/{_PARTITION_COMMITS}")
-    except AnalysisException:
-        raise LoadError(f"table {path!r} does not exist") from None
-    entry = F.from_json("value", "values string, snapshot string")
-    current = commits.select(entry.alias("e")).groupBy("e.values").agg(F.max("e.snapshot").alias("snapshot"))
-    versions = current.collect()  # one row per partition: bounded by the number of partitions
-    by_snapshot: dict[str, list[str]] = {}
-    for row in versions:
-        by_snapshot.setdefault(row["snapshot"], []).append(row["values"])
-    parts = []
-    for snapshot, values in sorted(by_snapshot.items()):
-        stored = spark.read.parquet(f"{path}/_snapshot={snapshot}")
-        key = F.to_json(F.struct(*[
-            F.col(f).cast(stored.schema[c].dataType).alias(f"p{i}") for i, (c, f) in enumerate(zip(partition_by, folders))
-        ]))
-        parts.append(stored.where(key.isin(values)).drop(*folders))
-    if not parts:
-        raise LoadError(f"table {path!r} has no partitions")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    if not spark.catalog.tableExists(table):
+        replace_table(df, table, (partition,))
+        return
+    df = stored_copy(df.select(*spark.table(table).columns), "partitions")
+    if loaded:
+        held = {r[0] for r in df.select(partition).distinct().collect()}  # one row for each partition
+        for value in set(loaded) - held:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = :value)", {"value": value})
+    with _only_partitions_with_rows(spark):
+        df.hint("rebalance", partition).write.insertInto(table, overwrite=True)
 
 
 # ---------------------------------------------------------------- keyed merges (pure DataFrame operators)
@@ -253,15 +174,15 @@ def dense_ids(df: DataFrame, order: Sequence[str], bucket: str, start: int = 1,
     before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(bucket).orderBy(*order)
-    numbered = df.join(bounded_broadcast(offsets), bucket).withColumn(
+    numbered = df.join(offsets, bucket).withColumn(
         name, F.lit(start - 1) + F.col("_offset") + F.row_number().over(within)
     )
     return numbered.drop("_offset")
 
 
-def next_start(spark: SparkSession, path: str, name: str = "id") -> int:
-    """One past the largest id of the table at ``path`` (1 for a missing or empty table)."""
-    if not table_exists(spark, path):
+def next_start(spark: SparkSession, table: str, name: str = "id") -> int:
+    """One past the largest id of ``table`` (1 for a missing or empty table)."""
+    if not spark.catalog.tableExists(table):
         return 1
-    top = read_table_folder(spark, path).agg(F.max(name)).collect()[0][0]
+    top = spark.table(table).agg(F.max(name)).collect()[0][0]
     return 1 if top is None else top + 1

@@ -22,14 +22,11 @@ from starloom.operators.loads import (
     append_table,
     dense_ids,
     next_start,
-    read_partitioned_table,
-    read_table_folder,
     replace_partitions,
     replace_table,
-    table_exists,
 )
 from starloom.operators.rows import any_per_key, drop_empty_rows, drop_incomplete_rows
-from starloom.session import prepare, work_folder
+from starloom.session import prepare, work_database
 from starloom.sources.tables import read_table
 
 # Arrival columns in extract order, with their types.
@@ -320,19 +317,19 @@ def clean_demographics(spark: SparkSession, root: str) -> DataFrame:
 def dim_visa_type(spark: SparkSession, root: str) -> DataFrame:
     """Visa type dimension, written as a table and read back."""
     prepare(spark)
-    path = work_folder(spark, "visatype")
-    replace_table(build_dim_visa_type(_clean(spark, root)), path)
-    return read_table_folder(spark, path)
+    table = f"{work_database(spark, 'arrivals')}.visatype"
+    replace_table(build_dim_visa_type(_clean(spark, root)), table)
+    return spark.table(table)
 
 
-def write_arrival_calendar(calendar: DataFrame, path: str) -> None:
+def write_arrival_calendar(calendar: DataFrame, table: str) -> None:
     """Write the calendar as a table partitioned by year, month and week."""
-    replace_table(calendar, path, partition_by=("arrival_year", "arrival_month", "arrival_week"))
+    replace_table(calendar, table, partition_by=("arrival_year", "arrival_month", "arrival_week"))
 
 
-def read_arrival_calendar(spark: SparkSession, path: str) -> DataFrame:
+def read_arrival_calendar(spark: SparkSession, table: str) -> DataFrame:
     """The stored calendar with its partition columns back as ints, in dimension order."""
-    cal = read_table_folder(spark, path)
+    cal = spark.table(table)
     return cal.select(
         "arrdate", "arrival_day", F.col("arrival_week").cast("int"), F.col("arrival_month").cast("int"),
         F.col("arrival_year").cast("int"), "arrival_weekday", "id",
@@ -342,9 +339,9 @@ def read_arrival_calendar(spark: SparkSession, path: str) -> DataFrame:
 def dim_arrival_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Arrival calendar, written partitioned by year, month and week and read back."""
     prepare(spark)
-    path = work_folder(spark, "immigration-calendar")
-    write_arrival_calendar(build_dim_arrival_calendar(_clean(spark, root)), path)
-    return read_arrival_calendar(spark, path)
+    table = f"{work_database(spark, 'arrivals')}.immigration_calendar"
+    write_arrival_calendar(build_dim_arrival_calendar(_clean(spark, root)), table)
+    return read_arrival_calendar(spark, table)
 
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
@@ -361,11 +358,10 @@ def fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals fact: the visa type table is written first and read back for its keys, then the fact is written."""
     prepare(spark)
     clean = _clean(spark, root)
-    visa_path = work_folder(spark, "visatype")
-    replace_table(build_dim_visa_type(clean), visa_path)
-    fact_path = work_folder(spark, "immigration-fact")
-    replace_table(build_fact_arrivals(clean, read_table_folder(spark, visa_path)), fact_path)
-    return read_table_folder(spark, fact_path)
+    star = work_database(spark, "arrivals")
+    replace_table(build_dim_visa_type(clean), f"{star}.visatype")
+    replace_table(build_fact_arrivals(clean, spark.table(f"{star}.visatype")), f"{star}.immigration_fact")
+    return spark.table(f"{star}.immigration_fact")
 
 
 def code_label_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -422,63 +418,66 @@ def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly loads
 
-MONTH_PARTITIONS = ("arrival_year", "arrival_month")
+# Partition column of the monthly fact: the extract's year and month, such as 2016-04 ("none" when either is missing).
+LOAD_MONTH = "load_month"
 
 
-def extend_visa_types(batch_clean: DataFrame, visa_path: str) -> DataFrame:
+def load_month(year: str = "i94yr", month: str = "i94mon") -> F.Column:
+    """The extract that a record belongs to, as text."""
+    return F.coalesce(F.format_string("%04d-%02d", F.col(year).try_cast("int"), F.col(month).try_cast("int")), F.lit("none"))
+
+
+def extend_visa_types(batch_clean: DataFrame, table: str) -> DataFrame:
     """Add the batch's unseen visa types (NULL included) to the visa type table, keys continuing
     from its largest; known types keep their keys.  Returns the table as stored."""
     spark = batch_clean.sparkSession
     seen = batch_clean.select("visatype").distinct()
-    if table_exists(spark, visa_path):
-        known = read_table_folder(spark, visa_path).select(F.col("visatype").alias("_known"))
+    if spark.catalog.tableExists(table):
+        known = spark.table(table).select(F.col("visatype").alias("_known"))
         seen = seen.join(known, seen["visatype"].eqNullSafe(known["_known"]), "left_anti")
-    start = next_start(spark, visa_path, "visa_type_key")
+    start = next_start(spark, table, "visa_type_key")
     # Visa types are a small, bounded domain: one numbering bucket is enough.
     numbered = dense_ids(seen.withColumn("_all", F.lit(0)), ["visatype"], "_all", start=start, name="visa_type_key")
-    append_table(numbered.select("visatype", "visa_type_key"), visa_path)
-    return read_table_folder(spark, visa_path)
+    append_table(numbered.select("visatype", "visa_type_key"), table)
+    return spark.table(table)
 
 
-def load_arrival_month(batch: DataFrame, fact_path: str, visa_path: str) -> None:
-    """Load one batch of raw arrival records (one month) into the month-partitioned fact.
+def load_arrival_months(batch: DataFrame, star: str, months: Sequence[str] = ()) -> None:
+    """Load raw arrival records into the fact of database ``star``, replacing every month that they belong to.
 
-    Reloading a month replaces only that month's partition; the visa type table is
-    extended first so the batch's keys exist.
+    All months of the batch are written by one job.  ``months`` names loaded months (as
+    :func:`load_month` writes them) that may have become empty: their old rows go too.  The visa
+    type table is extended first, so that the batch's keys exist.
     """
     clean = build_clean_arrivals(batch)
-    visa_types = extend_visa_types(clean, visa_path)
-    fact = build_fact_arrivals(clean, visa_types).withColumns({
+    fact = build_fact_arrivals(clean, extend_visa_types(clean, f"{star}.visatype")).withColumns({
         "arrival_year": F.col("i94yr").try_cast("int"),
         "arrival_month": F.col("i94mon").try_cast("int"),
+        LOAD_MONTH: load_month(),
     })
-    replace_partitions(fact, fact_path, MONTH_PARTITIONS)
+    replace_partitions(fact, f"{star}.immigration_fact", LOAD_MONTH, months)
 
 
-def read_monthly_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The month-partitioned arrivals fact, current version of every month, in fact order."""
-    fact = read_partitioned_table(spark, fact_path, MONTH_PARTITIONS)
+def read_monthly_fact(spark: SparkSession, star: str) -> DataFrame:
+    """The arrivals fact of database ``star`` with arrival year and month, in fact order."""
     columns = [FACT_RENAMES.get(c, c) for c in ARRIVAL_COLUMNS if c not in SPARSE_COLUMNS]
     columns = ["visa_type_key" if c == "visatype" else c for c in columns]
     rest = [c for c in columns if c != "record_id"]
-    return fact.select(
-        "record_id", F.col("arrival_year").cast("int"), F.col("arrival_month").cast("int"), *rest
-    )
+    return spark.table(f"{star}.immigration_fact").select("record_id", "arrival_year", "arrival_month", *rest)
 
 
 def arrival_month_append(spark: SparkSession, root: str) -> DataFrame:
-    """Load the arrivals month by month, latest month first, then reload the first month loaded
-    (a replayed load); returns the fact, which equals a load of everything at once."""
+    """Load the later half of the months, then the earlier half, then the latest month again (a
+    replayed load); returns the fact, which equals a load of everything at once."""
     prepare(spark)
     raw = read_table(spark, root, "arrivals")
-    fact_path = work_folder(spark, "immigration-fact-monthly")
-    visa_path = work_folder(spark, "visatype-monthly")
-    months = [tuple(r) for r in raw.select("i94yr", "i94mon").distinct().collect()]
-    months.sort(key=lambda m: (m[0] is None, m[0] or 0, m[1] is None, m[1] or 0), reverse=True)
-    for year, month in months + months[:1]:
-        batch = raw.where(F.col("i94yr").eqNullSafe(F.lit(year)) & F.col("i94mon").eqNullSafe(F.lit(month)))
-        load_arrival_month(batch, fact_path, visa_path)
-    return read_monthly_fact(spark, fact_path)
+    star = work_database(spark, "arrivals")
+    months = sorted(r[0] for r in raw.select(load_month()).distinct().collect())
+    half = len(months) // 2
+    for some in (months[half:], months[:half], months[-1:]):
+        if some:
+            load_arrival_months(raw.where(load_month().isin(some)), star, some)
+    return read_monthly_fact(spark, star)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -1,8 +1,7 @@
 """Repeatable loads of play-star tables: partitioned writes, append, replace, upsert,
 insert-ignore, dense play ids and new-keys-only inserts.
 
-Each job writes to a new table folder below the session's shared checkpoint folder
-and returns what it stored, read back.  Batches that the original loaders ran one
+Each job writes to a table of a new database and returns what it stored, read back.  Batches that the original loaders ran one
 file at a time are loaded in one job here with the same ordering rule, which gives
 the same table: the order columns (file, then time, then line) decide which row
 wins, not the order in which jobs ran.
@@ -16,21 +15,18 @@ from pyspark.sql import functions as F
 from starloom.functions.temporal import epoch_millis
 from starloom.functions.text import digits_to_bigint
 from starloom.operators.joins import new_keys_only as anti_join_new_keys
-from starloom.operators.layout import clustered_for_partitions
 from starloom.operators.loads import (
     append_table,
     dense_ids,
     load,
     next_start,
-    read_table_folder,
     replace_table,
-    table_exists,
 )
 from starloom.operators.loads import insert_ignore as insert_first_rows
 from starloom.operators.loads import upsert_latest as upsert_rows
 from starloom.plans import plays
 from starloom.plans.plays import PLAY_PAGE
-from starloom.session import prepare, work_folder
+from starloom.session import prepare, work_database
 from starloom.sources.staging import busiest_run_date, stage_run_slice
 from starloom.sources.tables import read_table
 
@@ -59,9 +55,9 @@ def partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     fact = plays.fact_songplays(spark, root)
     fact = fact.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
-    path = work_folder(spark, "songplays")
-    replace_table(clustered_for_partitions(fact, ("year", "month"), ("start_time",)), path, partition_by=("year", "month"))
-    back = read_table_folder(spark, path)
+    table = f"{work_database(spark, 'partitioned')}.songplays"
+    replace_table(fact, table, partition_by=("year", "month"))
+    back = spark.table(table)
     return back.select(*plays.FACT_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
 
 
@@ -71,20 +67,20 @@ def append_load(spark: SparkSession, root: str) -> DataFrame:
     lines = plays.play_lines(read_table(spark, root, "activity_log")).select(
         epoch_millis("ts"), digits_to_bigint("userId"), "level", "sessionId", "location", "userAgent"
     )
-    path = work_folder(spark, "plays-appended")
-    load(lines, path, "append", columns=APPEND_COLUMNS)
-    return read_table_folder(spark, path)
+    table = f"{work_database(spark, 'appended')}.plays"
+    load(lines, table, "append", columns=APPEND_COLUMNS)
+    return spark.table(table)
 
 
 def replace_load(spark: SparkSession, root: str) -> DataFrame:
     """users loaded from November's files, then replaced by the users of the whole log."""
     prepare(spark)
     log = read_table(spark, root, "activity_log")
-    path = work_folder(spark, "users")
+    table = f"{work_database(spark, 'replaced')}.users"
     november = log.where((F.year(log_file_date()) == 2018) & (F.month(log_file_date()) == 11))
-    load(plays.build_dim_users(november), path, "replace")
-    load(plays.build_dim_users(log), path, "replace")
-    return read_table_folder(spark, path)
+    load(plays.build_dim_users(november), table, "replace")
+    load(plays.build_dim_users(log), table, "replace")
+    return spark.table(table)
 
 
 def build_user_upserts(log: DataFrame) -> DataFrame:
@@ -125,19 +121,19 @@ def build_dense_play_ids(log: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
-def load_dense_play_ids(log: DataFrame, path: str) -> None:
-    """Add the log's plays that the table at ``path`` lacks, numbered on from its largest id
+def load_dense_play_ids(log: DataFrame, table: str) -> None:
+    """Add the log's plays that ``table`` lacks, numbered on from its largest id
     in time order; ids already given never change."""
     spark = log.sparkSession
     plays_in = build_dense_play_ids(log, start=1).drop("songplay_id")
-    if table_exists(spark, path):
-        known = read_table_folder(spark, path).select("start_time", "session_id", "item_in_session")
+    if spark.catalog.tableExists(table):
+        known = spark.table(table).select("start_time", "session_id", "item_in_session")
         plays_in = plays_in.join(known, ["start_time", "session_id", "item_in_session"], "left_anti")
     keys = plays_in.select(
         F.unix_millis("start_time").alias("ts"), F.col("session_id").alias("sessionId"),
         F.col("item_in_session").alias("itemInSession"), F.lit(PLAY_PAGE).alias("page"),
     )
-    append_table(build_dense_play_ids(keys, start=next_start(spark, path, "songplay_id")), path)
+    append_table(build_dense_play_ids(keys, start=next_start(spark, table, "songplay_id")), table)
 
 
 def dense_sequence_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +204,7 @@ def run_slice_stage(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     log = read_table(spark, root, "activity_log")
     if run_date is None:
         run_date = busiest_run_date(log)
-    return stage_run_slice(log, run_date, work_folder(spark, "staging-events"))
+    return stage_run_slice(log, run_date, f"{work_database(spark, 'staging')}.staging_events")
 
 
 RUN_SLICE_STAGE_SQL = """

@@ -66,3 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/starloom-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def work_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new database, unique to this call, whose tables lie below the shared checkpoint folder."""
+    name = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{work_folder(spark, purpose)}'")
+    return name

@@ -95,9 +95,19 @@ def test_month_append_equals_whole_load_and_replays_change_nothing(spark, small_
     assert keyed == types
 
 
+def test_reloading_a_month_that_is_now_empty_clears_it(spark, tiny_dir):
+    from starloom.session import work_database
+    raw, star = spark.read.parquet(f"{tiny_dir}/arrivals.parquet"), work_database(spark, "arrivals")
+    arrivals.load_arrival_months(raw, star)
+    before = arrivals.read_monthly_fact(spark, star).count()
+    april = arrivals.read_monthly_fact(spark, star).where("arrival_month = 4").count()
+    arrivals.load_arrival_months(raw.where("false"), star, ["2016-04"])
+    assert april > 0 and arrivals.read_monthly_fact(spark, star).count() == before - april
+
+
 def test_visa_types_keep_their_keys(spark):
-    from starloom.session import work_folder
-    path = work_folder(spark, "visa")
+    from starloom.session import work_database
+    path = f"{work_database(spark, 'visa')}.visatype"
     first = spark.createDataFrame([("B2",), ("F1",)], "visatype string")
     a = {r.visatype: r.visa_type_key for r in arrivals.extend_visa_types(first, path).collect()}
     second = spark.createDataFrame([("F1",), ("WT",), (None,)], "visatype string")
@@ -120,13 +130,13 @@ FROM ({arrivals.CLEAN_ARRIVALS_SQL})
 
 
 def test_fact_rows_and_keys_match_the_visa_table(spark, small_dir, duck):
-    from starloom.operators.loads import read_table_folder, replace_table
-    from starloom.session import work_folder
+    from starloom.operators.loads import replace_table
+    from starloom.session import work_database
 
     clean = arrivals.build_clean_arrivals(spark.read.parquet(f"{small_dir}/arrivals.parquet"))
-    visa_path = work_folder(spark, "visatype")
-    replace_table(arrivals.build_dim_visa_type(clean), visa_path)
-    visa = read_table_folder(spark, visa_path)
+    table = f"{work_database(spark, 'visa')}.visatype"
+    replace_table(arrivals.build_dim_visa_type(clean), table)
+    visa = spark.table(table)
     fact = arrivals.build_fact_arrivals(clean, visa)
     back = fact.join(visa.where("visatype IS NOT NULL"), "visa_type_key", "left").drop("visa_type_key")
     assert_same_rows(back, duck, FACT_WITHOUT_KEY_SQL)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.operators import loads
 from starloom.operators.quality import DataQualityError
 from starloom.plans import checks, loading, plays
-from starloom.session import work_folder
+from starloom.session import work_database
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -45,20 +46,20 @@ def test_row_count_report_does_not_raise(spark):
 
 
 def test_unknown_mode_leaves_target_unchanged(spark):
-    path = work_folder(spark, "mode-check")
-    loads.load(spark.range(3), path, "replace")
+    table = f"{work_database(spark, 'mode-check')}.t"
+    loads.load(spark.range(3), table, "replace")
     with pytest.raises(loads.LoadError):
-        loads.load(spark.range(10), path, "overwrite")
-    assert loads.read_table_folder(spark, path).count() == 3
+        loads.load(spark.range(10), table, "overwrite")
+    assert spark.table(table).count() == 3
 
 
 def test_append_twice_holds_rows_twice_and_replace_swaps(spark):
-    path = work_folder(spark, "append-check")
-    loads.load(spark.range(4), path, "append")
-    loads.load(spark.range(4), path, "append")
-    assert loads.read_table_folder(spark, path).count() == 8
-    loads.load(spark.range(2), path, "replace")
-    assert sorted(r.id for r in loads.read_table_folder(spark, path).collect()) == [0, 1]
+    table = f"{work_database(spark, 'append-check')}.t"
+    loads.load(spark.range(4), table, "append")
+    loads.load(spark.range(4), table, "append")
+    assert spark.table(table).count() == 8
+    loads.load(spark.range(2), table, "replace")
+    assert sorted(r.id for r in spark.table(table).collect()) == [0, 1]
 
 
 def test_upsert_is_idempotent_and_order_wins(spark):
@@ -108,21 +109,38 @@ def test_run_slice_stage_matches_sql_and_repeats(spark, small_dir, duck):
 
 def test_stage_rejects_unknown_target_before_writing(spark, small_dir):
     from starloom.sources import staging
-    root = work_folder(spark, "staging")
+    root = work_database(spark, "staging")
     with pytest.raises(loads.LoadError):
         staging.stage_json_paths(spark, "staging_evnts", small_dir, root)
-    assert not loads.table_exists(spark, f"{root}/staging_evnts")
+    assert not spark.catalog.tableExists(f"{root}.staging_evnts")
+
+
+def test_mistyped_append_leaves_the_table_as_it_was(spark):
+    table = f"{work_database(spark, 'append-check')}.t"
+    loads.load(spark.range(4), table, "append")
+    for wrong in (spark.createDataFrame([("x",)], "id string"), spark.range(3).select("id", "id")):
+        with pytest.raises(AnalysisException):
+            loads.load(wrong, table, "append")
+    assert spark.table(table).schema.simpleString() == "struct<id:bigint>" and spark.table(table).count() == 4
+
+
+def test_failed_replacement_leaves_the_table_as_it_was(spark):
+    table = f"{work_database(spark, 'replace-check')}.t"
+    loads.replace_table(spark.range(4), table)
+    with pytest.raises(Exception, match="made to fail"):
+        loads.replace_table(spark.range(4).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), table)
+    assert spark.table(table).count() == 4
+    loads.replace_table(spark.table(table).where("id > 1"), table)  # a table may be replaced by a query on itself
+    assert spark.table(table).count() == 2
 
 
 def test_replace_partitions_keeps_other_partitions(spark):
-    path = work_folder(spark, "monthly")
-    first = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 3, "n")], "y int, m int, v string")
-    loads.replace_partitions(first, path, ["y", "m"])
-    again = spark.createDataFrame([(1, 2, "b2"), (1, 2, "b3")], "y int, m int, v string")
-    loads.replace_partitions(again, path, ["y", "m"])
-    loads.replace_partitions(again, path, ["y", "m"])
-    got = sorted((r.y or 0, r.m, r.v) for r in loads.read_partitioned_table(spark, path, ["y", "m"]).collect())
-    assert got == [(0, 3, "n"), (1, 1, "a"), (1, 2, "b2"), (1, 2, "b3")]
+    table = f"{work_database(spark, 'monthly')}.t"
+    loads.replace_partitions(spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "m string, v string"), table, "m")
+    again = spark.createDataFrame([("2", "b2"), ("2", "b3")], "m string, v string")
+    loads.replace_partitions(again, table, "m")
+    loads.replace_partitions(again, table, "m", loaded=["2", "3"])
+    assert sorted((r.m, r.v) for r in spark.table(table).collect()) == [("1", "a"), ("2", "b2"), ("2", "b3")]
 
 
 def test_user_upserts_in_file_batches_equal_one_load(spark, tiny_dir):
@@ -168,13 +186,13 @@ def test_to_declared_casts_by_position_and_fails_on_bad_values(spark):
 
 def test_dense_ids_loaded_in_two_steps_keep_their_numbers(spark, tiny_dir):
     log = spark.read.parquet(f"{tiny_dir}/activity_log.parquet")
-    path = work_folder(spark, "play-ids")
+    table = f"{work_database(spark, 'play-ids')}.t"
     early = log.where("ts < 1543600000000")
-    loading.load_dense_play_ids(early, path)
-    first = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in loads.read_table_folder(spark, path).collect()}
-    loading.load_dense_play_ids(log, path)
-    loading.load_dense_play_ids(log, path)
-    after = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in loads.read_table_folder(spark, path).collect()}
+    loading.load_dense_play_ids(early, table)
+    first = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in spark.table(table).collect()}
+    loading.load_dense_play_ids(log, table)
+    loading.load_dense_play_ids(log, table)
+    after = {(r.start_time, r.session_id, r.item_in_session): r.songplay_id for r in spark.table(table).collect()}
     assert all(after[k] == v for k, v in first.items())
     assert sorted(after.values()) == list(range(1, len(after) + 1))
     later = sorted((k, v) for k, v in after.items() if k not in first)
