@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from starloom.plans import arrivals, checks, keyed, loading, plays, serving
+from starloom.plans import arrivals, checks, keyed, listening, loading, plays, serving, travel
 from starloom.session import build_session, prepare
 
 JOBS = {
@@ -24,6 +24,9 @@ JOBS = {
         keyed.user_session_playlist, keyed.song_listeners, keyed.keyed_play_tables_build, keyed.reconcile_counts,
         serving.session_tracks, serving.user_session_titles, serving.title_audience, serving.song_by_id,
         serving.long_songs, serving.resolved_plays, serving.plays_by_hour,
+        listening.subscription_history, listening.session_summary, listening.listener_retention,
+        listening.monthly_song_chart, listening.songs_played_together, listening.unresolved_play_reasons,
+        listening.songplays_preview, travel.travellers_present_by_state, travel.overstays_by_residence,
         arrivals.clean_arrivals, arrivals.clean_demographics, arrivals.dim_visa_type, arrivals.dim_arrival_calendar,
         arrivals.dim_country, arrivals.dim_demographics, arrivals.fact_arrivals, arrivals.code_label_decode,
         arrivals.country_average_temperature, arrivals.race_count_by_state, arrivals.arrivals_by_state,

@@ -1,8 +1,7 @@
 """Lookups and key joins.
 
-Small sides are broadcast only after their size has been checked; anything larger
-is left to the planner, where adaptive execution picks broadcast or sort-merge from
-runtime sizes and splits skewed partitions.
+No side is broadcast by a hint: the planner and adaptive execution pick broadcast or
+sort-merge from sizes in bytes, and split skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,19 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast by hint.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows; otherwise ``df`` unchanged.
-
-    The check runs a small job that stops reading after ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def unique_song_lookup(catalog: DataFrame) -> DataFrame:
     """One row per (title, artist_name, duration) with the lowest song_id and that row's artist_id."""
     picked = catalog.groupBy("title", "artist_name", "duration").agg(

@@ -42,11 +42,6 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], value
     return _pick_per_key(df, key, order, values, F.min)
 
 
-def any_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One whole row per key when which one does not matter (a hash aggregate, combined per task)."""
-    return df.dropDuplicates(list(key))
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row duplicates removed, NULL equal to NULL."""
     return df.distinct()

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from starloom.functions.temporal import sas_date, weekday_sunday1
 from starloom.functions.text import whole_number_text
-from starloom.operators.joins import bounded_broadcast
 from starloom.operators.loads import (
     append_table,
     dense_ids,
@@ -25,7 +24,7 @@ from starloom.operators.loads import (
     replace_partitions,
     replace_table,
 )
-from starloom.operators.rows import any_per_key, drop_empty_rows, drop_incomplete_rows
+from starloom.operators.rows import drop_empty_rows, drop_incomplete_rows, first_per_key
 from starloom.session import prepare, work_database
 from starloom.sources.tables import read_table
 
@@ -93,13 +92,14 @@ def build_clean_demographics(
     complete: Observation | None = None,
     after: Observation | None = None,
 ) -> DataFrame:
-    """Drop rows missing a required measure, then keep one whole row per city, state, code and race."""
+    """Drop rows missing a required measure, then keep one whole row per city, state, code and race:
+    the least by its other columns, in their order."""
     if before is not None:
         demographics = demographics.observe(before, F.count(F.lit(1)).alias("rows"))
     kept = drop_incomplete_rows(demographics, REQUIRED_MEASURES)
     if complete is not None:
         kept = kept.observe(complete, F.count(F.lit(1)).alias("rows"))
-    deduped = any_per_key(kept, DEMOGRAPHICS_KEY).select(*demographics.columns)
+    deduped = first_per_key(kept, DEMOGRAPHICS_KEY, []).select(*demographics.columns)
     if after is not None:
         deduped = deduped.observe(after, F.count(F.lit(1)).alias("rows"))
     return deduped
@@ -144,7 +144,7 @@ def build_dim_country(clean: DataFrame, code_lists: DataFrame, temperatures: Dat
     name compared without case or surrounding spaces.
     """
     residences = clean.select(F.col("i94res").alias("country_code")).distinct()
-    codes = bounded_broadcast(country_codes(code_lists))
+    codes = country_codes(code_lists)
     named = residences.join(codes, whole_number_text("country_code") == codes["code"], "left").drop("code")
     averages = temperatures.groupBy(F.upper(F.trim("Country")).alias("_country")).agg(
         F.avg("AverageTemperature").alias("average_temperature")
@@ -162,9 +162,7 @@ def build_dim_demographics(clean_demographics: DataFrame) -> DataFrame:
 def build_fact_arrivals(clean: DataFrame, visa_types: DataFrame) -> DataFrame:
     """Cleaned records with id, residence and state renamed, the arrival date as a date and the
     visa type swapped for its key from ``visa_types`` (NULL type gives NULL key)."""
-    keys = bounded_broadcast(visa_types.where(F.col("visatype").isNotNull()).select(
-        F.col("visatype").alias("_visatype"), "visa_type_key"
-    ))
+    keys = visa_types.where(F.col("visatype").isNotNull()).select(F.col("visatype").alias("_visatype"), "visa_type_key")
     joined = clean.join(keys, clean["visatype"] == keys["_visatype"], "left")
     columns = []
     for c in clean.columns:
@@ -190,7 +188,7 @@ def build_code_label_decode(arrivals: DataFrame, code_lists: DataFrame) -> DataF
     Numeric codes match as whole-number text, text codes after trimming.  A state code
     that is not listed takes the label of the catch-all code.
     """
-    lookup = bounded_broadcast(label_lookup(code_lists))
+    lookup = label_lookup(code_lists)
     rows = arrivals.where(F.col("cicid").isNotNull()).select(
         "cicid", "i94res", "i94cit", "i94port", "i94mode", "i94addr", "i94visa"
     )
@@ -297,21 +295,24 @@ def _clean_demographics(spark: SparkSession, root: str) -> DataFrame:
     return build_clean_demographics(read_table(spark, root, "demographics"))
 
 
-def clean_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned arrivals; the counts before and after are reported by observations named
-    ``arrivals_before_cleaning`` and ``arrivals_after_cleaning`` when the result runs."""
-    return build_clean_arrivals(
-        read_table(spark, root, "arrivals"), Observation("arrivals_before_cleaning"), Observation("arrivals_after_cleaning")
-    )
+def _counted(counts: dict[str, Observation] | None, *steps: str) -> list[Observation]:
+    """An observation for each cleaning step, also put into ``counts`` for the caller to read."""
+    seen = {step: Observation(step) for step in steps}
+    if counts is not None:
+        counts.update(seen)
+    return list(seen.values())
 
 
-def clean_demographics(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned demographics; row counts before, after dropping and after deduplicating are
-    reported by observations when the result runs."""
-    return build_clean_demographics(
-        read_table(spark, root, "demographics"),
-        Observation("demographics_before"), Observation("demographics_complete"), Observation("demographics_after"),
-    )
+def clean_arrivals(spark: SparkSession, root: str, counts: dict[str, Observation] | None = None) -> DataFrame:
+    """Cleaned arrivals.  Once the result has run, ``counts["before"].get["rows"]`` and ``counts["after"]``
+    tell the rows before and after cleaning."""
+    return build_clean_arrivals(read_table(spark, root, "arrivals"), *_counted(counts, "before", "after"))
+
+
+def clean_demographics(spark: SparkSession, root: str, counts: dict[str, Observation] | None = None) -> DataFrame:
+    """Cleaned demographics.  Once the result has run, ``counts`` tells the rows ``before`` cleaning, with
+    all measures (``complete``) and ``after`` removing repeats, as for :func:`clean_arrivals`."""
+    return build_clean_demographics(read_table(spark, root, "demographics"), *_counted(counts, "before", "complete", "after"))
 
 
 def dim_visa_type(spark: SparkSession, root: str) -> DataFrame:
@@ -404,9 +405,7 @@ def build_arrivals_by_port_month(clean: DataFrame, code_lists: DataFrame) -> Dat
     counts = clean.groupBy(
         F.col("i94port").alias("port_code"), F.col("i94mon").try_cast("int").alias("arrival_month")
     ).agg(F.count(F.lit(1)).alias("arrivals"))
-    ports = bounded_broadcast(
-        label_lookup(code_lists).where(F.col("code_list") == "port").select(F.col("code").alias("_code"), F.col("label").alias("port"))
-    )
+    ports = label_lookup(code_lists).where(F.col("code_list") == "port").select(F.col("code").alias("_code"), F.col("label").alias("port"))
     labelled = counts.join(ports, F.trim("port_code") == ports["_code"], "left")
     return labelled.select("port_code", "port", "arrival_month", "arrivals")
 

@@ -95,6 +95,14 @@ def test_month_append_equals_whole_load_and_replays_change_nothing(spark, small_
     assert keyed == types
 
 
+def test_cleaning_tells_its_row_counts(spark, tiny_dir):
+    for job, steps in ((arrivals.clean_arrivals, 2), (arrivals.clean_demographics, 3)):
+        counts = {}
+        rows = len(job(spark, tiny_dir, counts).collect())
+        seen = [c.get["rows"] for c in counts.values()]
+        assert len(seen) == steps and seen[-1] == rows and seen == sorted(seen, reverse=True)
+
+
 def test_reloading_a_month_that_is_now_empty_clears_it(spark, tiny_dir):
     from starloom.session import work_database
     raw, star = spark.read.parquet(f"{tiny_dir}/arrivals.parquet"), work_database(spark, "arrivals")

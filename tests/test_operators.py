@@ -62,12 +62,6 @@ def test_new_keys_only_handles_nulls_and_repeats(spark):
     assert got == [(2, "b"), (2, "c"), (3, "d")]
 
 
-def test_bounded_broadcast_only_below_the_limit(spark):
-    small = spark.range(3)
-    assert "broadcast" in joins.bounded_broadcast(small, 5)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in joins.bounded_broadcast(small, 2)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_text_functions(spark):
     df = spark.createDataFrame([("  ", " x ", "12", 101.0, 1.5, 373.70673), ("", "abc", " 7 ", None, float("nan"), 300.0)],
                                "a string, b string, u string, code double, frac double, length double")
