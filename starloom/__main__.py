@@ -26,13 +26,14 @@ JOBS = {
         serving.long_songs, serving.resolved_plays, serving.plays_by_hour,
         listening.subscription_history, listening.session_summary, listening.listener_retention,
         listening.monthly_song_chart, listening.songs_played_together, listening.unresolved_play_reasons,
-        listening.songplays_preview, travel.travellers_present_by_state, travel.overstays_by_residence,
+        listening.songplays_preview, listening.listener_recommendations, listening.upgrade_funnel,
+        travel.arrivals_dashboard, travel.travellers_present_by_state, travel.overstays_by_residence,
         arrivals.clean_arrivals, arrivals.clean_demographics, arrivals.dim_visa_type, arrivals.dim_arrival_calendar,
         arrivals.dim_country, arrivals.dim_demographics, arrivals.fact_arrivals, arrivals.code_label_decode,
         arrivals.country_average_temperature, arrivals.race_count_by_state, arrivals.arrivals_by_state,
         arrivals.missing_value_profile, arrivals.column_domain_profile, arrivals.arrivals_by_port_month,
         arrivals.arrival_month_append,
-        checks.table_row_counts, checks.check_not_empty, checks.constraint_violations,
+        checks.table_row_counts, checks.check_not_empty, checks.constraint_violations, checks.star_reference_check,
         loading.partitioned_write, loading.append_load, loading.replace_load, loading.upsert_latest,
         loading.insert_ignore, loading.dense_sequence_keys, loading.new_keys_only, loading.run_slice_stage,
     )

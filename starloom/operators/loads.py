@@ -138,6 +138,47 @@ def replace_partitions(df: DataFrame, table: str, partition: str, loaded: Sequen
         df.hint("rebalance", partition).write.insertInto(table, overwrite=True)
 
 
+#: Bytes that a compacted data file holds, at most.
+FILE_BYTES = 128 << 20
+
+
+def _files(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
+    """The data files of each partition, and how many would hold their bytes."""
+    files = current(spark, table).select(*parts, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    return files.groupBy(*parts).agg(F.count("*").alias("files"), F.greatest(F.lit(1), F.ceil(F.sum("size") / FILE_BYTES)).cast("int").alias("needed"))
+
+
+def _contents(df: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """The number of rows of each partition and a sum of their hashes, which tell whether two tables hold the same rows."""
+    return df.groupBy(*parts).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("hash"))
+
+
+def compact_partitions(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
+    """Rewrite the partitions of ``table`` that have more files than their bytes need; others keep their files.
+
+    Returns the partition columns with ``files_before`` and ``files_after``.  The rows are copied
+    to the shared checkpoint folder first and compared there, and once more after the write: a
+    difference fails the job, and the copy still has every row.
+    """
+    before = stored_copy(_files(spark, table, parts), "files")
+    crowded = before.where("files > needed").select(*parts, "needed")
+    columns = current(spark, table).columns
+    rows = stored_copy(current(spark, table).join(crowded, list(parts), "left_semi").select(*columns), "compaction")
+    held = _contents(current(spark, table).join(crowded, list(parts), "left_semi").select(*columns), parts)
+    if not held.exceptAll(_contents(rows, parts)).isEmpty():
+        raise LoadError(f"{table} changed while it was copied for compaction")
+    if not crowded.isEmpty():
+        file = F.pmod(F.xxhash64(*columns), F.col("needed"))
+        spread = rows.join(crowded, list(parts)).repartition(*parts, file).select(*columns)
+        with _only_partitions_with_rows(spark):
+            spread.write.insertInto(table, overwrite=True)
+        written = current(spark, table).join(crowded, list(parts), "left_semi").select(*columns)
+        if not _contents(rows, parts).exceptAll(_contents(written, parts)).isEmpty():
+            raise LoadError(f"compaction changed rows of {table}")
+    after = _files(spark, table, parts).select(*parts, F.col("files").alias("files_after"))
+    return before.select(*parts, F.col("files").alias("files_before")).join(after, list(parts))
+
+
 # ---------------------------------------------------------------- keyed merges (pure DataFrame operators)
 
 def upsert_latest(target: DataFrame | None, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.loads import stored_copy
 from starloom.operators.quality import (
     duplicate_key_count,
     missing_any,
@@ -13,7 +16,7 @@ from starloom.operators.quality import (
     rows_where_count,
     violation_report,
 )
-from starloom.plans import plays
+from starloom.plans import arrivals, plays
 from starloom.sources.tables import read_table
 
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time")
@@ -58,6 +61,47 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return build_constraint_violations(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"))
 
 
+#: References between the tables of both stars: table, column, the table that it refers to and the column there.
+REFERENCES = [
+    ("songplays", "start_time", "time", "start_time"), ("songplays", "user_id", "users", "user_id"),
+    ("songplays", "song_id", "songs", "song_id"), ("songplays", "artist_id", "artists", "artist_id"), ("songs", "artist_id", "artists", "artist_id"),
+    ("immigration_fact", "arrdate", "immigration_calendar", "arrdate"), ("immigration_fact", "visa_type_key", "visatype", "visa_type_key"),
+    ("immigration_fact", "country_residence_cd", "country", "country_code"), ("immigration_fact", "state_cd", "demographics", "state_code"),
+]
+
+
+def build_reference_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose key is NULL or points to no row of the table that it refers to, for each of :data:`REFERENCES`.
+
+    Keys are counted before they are looked up, so a key that many rows share is looked up once.
+    """
+    reports = []
+    for table, column, target, key in REFERENCES:
+        counts = tables[table].groupBy(F.col(column).alias("_key")).agg(F.count("*").alias("n"))
+        known = tables[target].select(F.col(key).alias("_key"), F.lit(True).alias("_known")).distinct()
+        orphan = F.col("_key").isNotNull() & F.col("_known").isNull()
+        total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+        reports.append(counts.join(known, "_key", "left").agg(
+            total(F.lit(True)).alias("rows"), total(F.col("_key").isNull()).alias("empty"), total(orphan).alias("orphans"), F.count_if(orphan).alias("orphan_keys"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("refers_to"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def star_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orphaned keys of both stars; nothing is raised."""
+    clean = arrivals.build_clean_arrivals(read_table(spark, root, "arrivals"))
+    codes, temperatures = read_table(spark, root, "code_lists"), read_table(spark, root, "temperatures")
+    visa_types = stored_copy(arrivals.build_dim_visa_type(clean), "visatype")
+    tables = play_star(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog")) | {
+        "immigration_fact": arrivals.build_fact_arrivals(clean, visa_types),
+        "visatype": visa_types,
+        "immigration_calendar": arrivals.build_dim_arrival_calendar(clean),
+        "country": arrivals.build_dim_country(clean, codes, temperatures),
+        "demographics": arrivals.dim_demographics(spark, root),
+    }
+    return build_reference_check(tables | {"songplays": stored_copy(tables["songplays"], "songplays")})
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 TABLE_ROW_COUNTS_SQL = f"""
@@ -88,3 +132,17 @@ UNION ALL SELECT 'activity_log', 'plays_missing_user',
 UNION ALL SELECT 'activity_log', 'plays_missing_start',
        CAST((SELECT count(*) FROM activity_log WHERE page = 'NextSong' AND ts IS NULL) AS BIGINT)
 """
+
+_STAR_SQL = {
+    "songplays": plays.FACT_SONGPLAYS_SQL, "users": plays.DIM_USERS_SQL, "songs": plays.DIM_SONGS_SQL, "artists": plays.DIM_ARTISTS_SQL, "time": plays.DIM_TIME_SQL,
+    "country": arrivals.DIM_COUNTRY_SQL, "demographics": f"SELECT StateCode AS state_code FROM ({arrivals.CLEAN_DEMOGRAPHICS_SQL})",
+    "visatype": f"SELECT DISTINCT visatype AS visa_type_key FROM ({arrivals.CLEAN_ARRIVALS_SQL})",
+}
+_STAR_SQL["immigration_fact"] = f"""SELECT visatype AS visa_type_key, i94res AS country_residence_cd, i94addr AS state_cd,
+    CASE WHEN arrdate <> 0 AND NOT isnan(arrdate) THEN DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END AS arrdate FROM ({arrivals.CLEAN_ARRIVALS_SQL})"""
+_STAR_SQL["immigration_calendar"] = f"SELECT DISTINCT arrdate FROM ({_STAR_SQL['immigration_fact']})"
+
+STAR_REFERENCE_CHECK_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS refers_to, count(*) AS rows, count(*) FILTER (f.{column} IS NULL) AS empty,
+       count(*) FILTER (f.{column} IS NOT NULL AND d.k IS NULL) AS orphans, count(DISTINCT f.{column}) FILTER (d.k IS NULL) AS orphan_keys
+FROM ({_STAR_SQL[table]}) f LEFT JOIN (SELECT DISTINCT {key} AS k FROM ({_STAR_SQL[target]})) d ON f.{column} = d.k""" for table, column, target, key in REFERENCES)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.temporal import epoch_millis
+from starloom.functions.text import digits_to_bigint
+from starloom.operators.loads import stored_copy
 from starloom.operators.rows import preview
 from starloom.plans import plays
 from starloom.sources.tables import read_table
@@ -108,6 +110,34 @@ def build_songs_played_together(fact: DataFrame, places: int = 5) -> DataFrame:
     return both.withColumn("rank", rank).where(F.col("rank") <= places).select("song_id", "rank", "other_song_id", "sessions")
 
 
+def build_listener_recommendations(fact: DataFrame, songs: DataFrame, places: int = 10) -> DataFrame:
+    """For each listener the songs they have not played that share most sessions with songs they know."""
+    known = _resolved(fact).where(F.col("user_id").isNotNull()).select("user_id", "song_id").distinct()
+    near = build_songs_played_together(fact).select("song_id", "other_song_id", "sessions")
+    scores = known.join(near, "song_id").groupBy("user_id", F.col("other_song_id").alias("song_id")).agg(F.sum("sessions").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id"))
+    best = scores.join(known, ["user_id", "song_id"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= places)
+    return best.join(songs.select("song_id", "title"), "song_id", "left").select("user_id", "rank", "song_id", "title", "score")
+
+
+def build_upgrade_funnel(log: DataFrame) -> DataFrame:
+    """Free users who saw the upgrade page, by the week of their first view, and how many submitted the upgrade and then paid.
+
+    Every step must come after the one before.  Lines are reduced to one row per user first; only
+    the few submissions are compared with the user's first view.
+    """
+    users = log.withColumn("user_id", digits_to_bigint("userId")).where(F.col("user_id").isNotNull())
+    paid = (F.col("page") == plays.PLAY_PAGE) & (F.col("level") == "paid")
+    steps = users.groupBy("user_id").agg(
+        F.min(F.when((F.col("page") == "Upgrade") & (F.col("level") == "free"), F.col("ts"))).alias("viewed"), F.max(F.when(paid, F.col("ts"))).alias("last_paid"),
+    ).where("viewed IS NOT NULL")
+    submits = users.where(F.col("page") == "Submit Upgrade").select("user_id", "ts")
+    submits = submits.join(steps, "user_id").where("ts > viewed").groupBy("user_id").agg(F.min("ts").alias("submitted"))
+    week = F.date_trunc("week", epoch_millis("viewed")).cast("date").alias("week")
+    return steps.join(submits, "user_id", "left").groupBy(week).agg(
+        F.count("*").alias("viewed"), F.count("submitted").alias("submitted"), F.count_if(F.col("last_paid") > F.col("submitted")).alias("subscribed"))
+
+
 def _folded(c: str) -> Column:
     """Text without surrounding white space, for comparisons that ignore case."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -170,6 +200,16 @@ def unresolved_play_reasons(spark: SparkSession, root: str) -> DataFrame:
     return build_unresolved_play_reasons(read_table(spark, root, "activity_log"), read_table(spark, root, "song_catalog"))
 
 
+def listener_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs for each listener."""
+    return build_listener_recommendations(stored_copy(plays.fact_songplays(spark, root), "songplays"), plays.dim_songs(spark, root))
+
+
+def upgrade_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """From the upgrade page to a paid subscription, by week."""
+    return build_upgrade_funnel(read_table(spark, root, "activity_log"))
+
+
 def songplays_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first five rows of the songplays fact by start time and id."""
     return preview(plays.fact_songplays(spark, root), ["start_time", "songplay_id"])
@@ -240,3 +280,21 @@ judged AS (SELECT CASE {" ".join(f"WHEN EXISTS (SELECT 1 FROM song_catalog c WHE
 SELECT o.outcome, count(j.outcome) AS plays FROM (VALUES ('resolved'), ('length'), ('spelling'), ('artist'), ('unknown')) o(outcome)
 LEFT JOIN judged j USING (outcome) GROUP BY o.outcome
 """
+
+LISTENER_RECOMMENDATIONS_SQL = f"""
+WITH known AS (SELECT DISTINCT user_id, song_id FROM ({plays.FACT_SONGPLAYS_SQL}) WHERE song_id IS NOT NULL AND user_id IS NOT NULL),
+scores AS (SELECT k.user_id, t.other_song_id AS song_id, CAST(sum(t.sessions) AS BIGINT) AS score
+           FROM known k JOIN ({SONGS_PLAYED_TOGETHER_SQL}) t USING (song_id) GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, song_id) AS INTEGER) AS rank
+           FROM scores ANTI JOIN known USING (user_id, song_id))
+SELECT user_id, rank, r.song_id, s.title, score FROM ranked r LEFT JOIN ({plays.DIM_SONGS_SQL}) s USING (song_id) WHERE rank <= 10
+"""
+
+UPGRADE_FUNNEL_SQL = """
+WITH lines AS (SELECT TRY_CAST(trim(userId) AS BIGINT) AS user_id, page, level, ts FROM activity_log WHERE TRY_CAST(trim(userId) AS BIGINT) IS NOT NULL),
+views AS (SELECT user_id, min(ts) AS seen FROM lines WHERE page = 'Upgrade' AND level = 'free' GROUP BY user_id),
+submits AS (SELECT user_id, min(ts) AS sent FROM lines JOIN views USING (user_id) WHERE page = 'Submit Upgrade' AND ts > seen GROUP BY user_id),
+payers AS (SELECT DISTINCT user_id FROM lines JOIN submits USING (user_id) WHERE page = 'NextSong' AND level = 'paid' AND ts > sent)
+SELECT CAST(date_trunc('week', epoch_ms(seen)) AS DATE) AS week, count(*) AS viewed, count(s.user_id) AS submitted, count(p.user_id) AS subscribed
+FROM views v LEFT JOIN submits s USING (user_id) LEFT JOIN payers p USING (user_id) GROUP BY 1
+"""

@@ -17,6 +17,8 @@ from starloom.functions.text import digits_to_bigint
 from starloom.operators.joins import new_keys_only as anti_join_new_keys
 from starloom.operators.loads import (
     append_table,
+    compact_partitions,
+    current,
     dense_ids,
     load,
     next_start,
@@ -61,6 +63,14 @@ def partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*plays.FACT_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
 
 
+def compact_plays(spark: SparkSession, table: str) -> DataFrame:
+    """Compact the stored plays of ``table``, partitioned by year and month, and report the plays and files of each month."""
+    files = compact_partitions(spark, table, ("year", "month"))
+    months = current(spark, table).groupBy("year", "month").agg(
+        F.count("*").alias("plays"), F.countDistinct("user_id").alias("listeners"), F.count("song_id").alias("resolved"))
+    return months.join(files, ["year", "month"]).select("year", "month", "plays", "listeners", "resolved", "files_before", "files_after")
+
+
 def append_load(spark: SparkSession, root: str) -> DataFrame:
     """Play lines appended by position to an empty plays table; every line kept, repeats included."""
     prepare(spark)

@@ -17,6 +17,8 @@ CASES = [
     (listening.monthly_song_chart, listening.MONTHLY_SONG_CHART_SQL),
     (listening.songs_played_together, listening.SONGS_PLAYED_TOGETHER_SQL),
     (listening.unresolved_play_reasons, listening.UNRESOLVED_PLAY_REASONS_SQL),
+    (listening.listener_recommendations, listening.LISTENER_RECOMMENDATIONS_SQL),
+    (listening.upgrade_funnel, listening.UPGRADE_FUNNEL_SQL),
 ]
 DAY = 86_400_000
 
@@ -51,6 +53,15 @@ def test_songs_of_a_long_session_are_paired_in_blocks(spark, monkeypatch):
     assert {(r.song_id, r.rank): (r.other_song_id, r.sessions) for r in listening.build_songs_played_together(fact).collect()} == want
 
 
+def test_upgrade_steps_must_follow_each_other(spark):
+    # made-up users: 1 completes the funnel, 2 paid only before submitting, 3 submitted before viewing, 4 viewed as a paying user
+    lines = [("1", "Upgrade", "free", 10), ("1", "Upgrade", "free", 90), ("1", "Submit Upgrade", "free", 20), ("1", "NextSong", "paid", 30),
+             ("2", "Upgrade", "free", 10), ("2", "NextSong", "paid", 15), ("2", "Submit Upgrade", "free", 20),
+             ("3", "Submit Upgrade", "free", 5), ("3", "Upgrade", "free", 10), ("4", "Upgrade", "paid", 10), (" ", "Upgrade", "free", 10)]
+    log = spark.createDataFrame(lines * 2, "userId string, page string, level string, ts long")
+    assert [tuple(r)[1:] for r in listening.build_upgrade_funnel(log).collect()] == [(3, 2, 1)]
+
+
 def test_every_outcome_appears_without_plays(spark, tiny_dir):
     log, catalog = (spark.read.parquet(f"{tiny_dir}/{t}.parquet") for t in ("activity_log", "song_catalog"))
     got = {r.outcome: r.plays for r in listening.build_unresolved_play_reasons(log.where("false"), catalog).collect()}

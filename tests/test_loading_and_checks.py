@@ -16,6 +16,7 @@ CASES = [
     (checks.table_row_counts, checks.TABLE_ROW_COUNTS_SQL),
     (checks.check_not_empty, checks.CHECK_NOT_EMPTY_SQL),
     (checks.constraint_violations, checks.CONSTRAINT_VIOLATIONS_SQL),
+    (checks.star_reference_check, checks.STAR_REFERENCE_CHECK_SQL),
     (loading.partitioned_write, loading.PARTITIONED_WRITE_SQL),
     (loading.append_load, loading.APPEND_LOAD_SQL),
     (loading.replace_load, loading.REPLACE_LOAD_SQL),
@@ -143,6 +144,20 @@ def test_replace_partitions_keeps_other_partitions(spark):
     assert sorted((r.m, r.v) for r in spark.table(table).collect()) == [("1", "a"), ("2", "b2"), ("2", "b3")]
 
 
+def test_compaction_keeps_rows_and_compact_months(spark):
+    table = f"{work_database(spark, 'compaction')}.t"
+    rows = spark.range(600).select("id", (F.col("id") % 3).alias("m"))
+    rows.where("m < 2").repartition(5).write.partitionBy("m").format("parquet").saveAsTable(table)
+    rows.where("m = 2").coalesce(1).write.insertInto(table)
+    files = lambda: {r.m: {f for f in r.files} for r in spark.table(table).groupBy("m").agg(F.collect_set("_metadata.file_path").alias("files")).collect()}
+    before = files()
+    report = {r.m: (r.files_before, r.files_after) for r in loads.compact_partitions(spark, table, ["m"]).collect()}
+    after = files()
+    assert report == {0: (5, 1), 1: (5, 1), 2: (1, 1)} and after[2] == before[2]
+    assert {r.m: (r.files_before, r.files_after) for r in loads.compact_partitions(spark, table, ["m"]).collect()} == {m: (1, 1) for m in range(3)}
+    assert files() == after and spark.table(table).exceptAll(rows).isEmpty() and spark.table(table).count() == 600
+
+
 def test_user_upserts_in_file_batches_equal_one_load(spark, tiny_dir):
     log = spark.read.parquet(f"{tiny_dir}/activity_log.parquet")
     lines = plays.user_play_lines(log).select(
