@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import PIECE, fold, logistic_fit, read_table
+from starloom.llm.common import PIECE, fold, logistic_fit, read_table, saved
 
 #: Letters are told apart by 8 bits, so a model has at most 2**24 triples, however large the corpus.
 LETTERS = 256
@@ -61,7 +61,7 @@ def _tables(grams: np.ndarray, n: np.ndarray, keys: np.ndarray) -> tuple[np.ndar
 
 
 def train(docs: DataFrame, calibration_documents: int = 5_000) -> dict:
-    """Models from all texts of ``docs`` with a ``lang``; the confidence is fitted on so many of them, by hash of the text."""
+    """Models from all texts of ``docs`` with a ``lang``; the confidence is fitted on so many distinct ones, by hash of the text."""
     known = docs.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
     counts = known.mapInPandas(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
@@ -73,7 +73,11 @@ def train(docs: DataFrame, calibration_documents: int = 5_000) -> dict:
     model = {"languages": languages, "keys": keys, "slope": 1.0, "offset": 0.0} | {
         name: np.stack(part, 1) for name, part in zip(("three", "two", "back"), zip(*tables, strict=True), strict=True)
     }
-    sample = known.orderBy(F.xxhash64("text"), "lang").limit(calibration_documents)
+    # the sample is chosen by hashes alone and stored, so that only its texts are moved and judged
+    hashes = known.select(F.xxhash64("text").alias("key")).distinct().orderBy("key").limit(calibration_documents)
+    last = hashes.agg(F.max("key")).first()[0]
+    sample = known.where(F.xxhash64("text") <= last).groupBy(F.xxhash64("text"), "lang").agg(F.min("text").alias("text"))
+    sample = saved(docs.sparkSession, sample.select("text", "lang"), "language-sample")
     judged = sample.select("lang", _identify(model)("text").alias("found")).select("lang", "found.*").where("language != 'und'").toPandas()
     slope, offset = logistic_fit(judged["margin"].to_numpy(float), (judged["lang"] == judged["language"]).to_numpy())
     return model | {"slope": slope, "offset": offset}

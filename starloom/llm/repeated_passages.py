@@ -2,10 +2,10 @@
 
 A text is cut into lines, long lines into clauses, and long clauses into pieces that end
 where the hash of a word says so; equal passages are thus cut alike wherever they stand.
-Every run of lines that is just long enough gets a hash.  Runs that occur more than once
-are compared by their bytes and removed except for their first occurrence; as they
-overlap, a longer passage goes from its first whole line to its last.  Only Spark
-expressions are used.
+A hash rolls over every two successive lines.  Pairs of lines that occur more than once are
+compared by their bytes; as they overlap, they join to whole repeated passages, from the first
+whole line to the last.  Passages with enough words are removed except for their first
+occurrence, while common phrases stay.  Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from starloom.llm.common import read_table, saved
 ENDS = ["\n", ". ", ", ", "; ", ": ", "! ", "? "]
 #: Clauses of more characters are cut further, before one word in PIECE_WORDS.
 LONG, PIECE_WORDS = 80, 4
+#: Lines under one rolling hash.
+RUN = 2
 #: Marks the ends while a text is split; a text's own marks are written as the second of each pair meanwhile.
 MARK = "\x01"
 ESCAPES = [("\x02", "\x020"), (MARK, "\x021")]
@@ -48,28 +50,24 @@ def _lines(text: Column) -> Column:
     return F.filter(F.flatten(F.transform(F.split(marked, MARK), pieces)), lambda line: line != "")
 
 
-def _runs(lines: Column, min_words: int) -> Column:
-    """The shortest runs of two or more lines with ``min_words`` words, one from each line on and one up to each line: ``key``, ``at`` and ``end``."""
+def _joined(places: Column) -> Column:
+    """The passages (``at``, ``end``) that overlapping or adjacent runs, given by their sorted first lines, form."""
+    apart = lambda i: F.get(places, i) > F.get(places, i - 1) + RUN
+    starts = F.filter(places, lambda _, i: (i == 0) | apart(i))
+    ends = F.filter(places, lambda _, i: (i == F.size(places) - 1) | apart(i + 1))
+    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("at"), (end + RUN).alias("end")))
 
-    def run(at: Column, step: int) -> Column:
-        line = lambda k: F.when(at + step * k >= 0, F.get(lines, at + step * k))
-        found, words = F, line(0)["words"]
-        for n in range(2, max(2, min_words) + 1):
-            words = words + line(n - 1)["words"]
-            start = at if step > 0 else at - (n - 1)
-            value = F.struct(F.xxhash64(*[F.get(lines, start + k)["key"] for k in range(n)]).alias("key"), start.alias("at"), (start + n).alias("end"))
-            if step < 0:  # the run from its first line on is the same one, unless that is long enough without this line
-                value = F.when(words - line(0)["words"] >= min_words, value) if n > 2 else F.lit(None)
-            found = found.when(words >= min_words, value)
-        return found
 
-    return F.filter(F.concat(F.transform(lines, lambda _, at: run(at, 1)), F.transform(lines, lambda _, at: run(at, -1))), lambda r: r.isNotNull())
+def _remaining(text: Column, passages: Column, min_words: int) -> Column:
+    """``text`` without the lines of those ``passages``, in order, that have ``min_words`` words."""
 
-
-def _remaining(text: Column, runs: Column) -> Column:
-    """``text`` without the lines of ``runs``, which are in order."""
+    def long_enough(lines: Column) -> Callable[[Column], Column]:
+        return lambda p: F.size(F.split(F.trim(F.array_join(F.slice(lines, p["at"] + 1, p["end"] - p["at"]), "")), r"\s+")) >= min_words
 
     def kept(lines: Column) -> Column:
+        return _let(F.filter(passages, long_enough(lines)), lambda runs: without(lines, runs))
+
+    def without(lines: Column, runs: Column) -> Column:
         part = lambda start, end: F.array_join(F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))), "")
         before = lambda i: F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(0)
         gaps = F.transform(runs, lambda r, i: part(before(i), r["at"]))
@@ -80,31 +78,33 @@ def _remaining(text: Column, runs: Column) -> Column:
 
 def _ambiguous(rows: DataFrame) -> DataFrame:
     """The keys in ``rows`` that stand for runs of different bytes."""
-    of = lambda lines: F.transform("runs", lambda r: F.struct(r["key"].alias("key"), F.array_join(F.transform(F.slice(lines, r["at"] + 1, r["end"] - r["at"]), _bytes), MARK).alias("bytes")))
+    of = lambda lines: F.transform("runs", lambda r: F.struct(r["key"].alias("key"), F.array_join(F.transform(F.slice(lines, r["at"] + 1, RUN), _bytes), MARK).alias("bytes")))
     held = rows.where("runs is not null").select(F.explode(_let(_lines(F.col("row.text")), of)).alias("run"))
     return held.select("run.*").distinct().groupBy("key").count().where("count > 1").select("key")
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` without repeated runs of at least two lines and ``min_words`` words.
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """``docs`` without repeated passages of at least two lines and ``min_words`` words.
 
-    Every line stays at its first place: in the document with the least id (documents
-    without an id come last), at the earliest position there.  Runs count as equal only if
-    all their bytes are, up to white space at the ends of lines.  Rows that repeat a
-    document keep equal texts.  NULL and empty texts stay as they are, and so do all other
-    columns.
+    Lines at the ends of a passage that also hold other text stay, so a passage that starts and ends
+    inside sentences counts with the words of its whole lines.  Every passage stays at its first
+    place: in the document with the least id (documents without an id come last), at the earliest
+    position there.  Lines count as equal only if all their bytes are, up to white space at their
+    ends.  Rows that repeat a document keep equal texts.  NULL and empty texts stay as they are, and
+    so do all other columns.  An empty table stays empty.
     """
     owner = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1)).alias("owner")
     text_key = F.xxhash64("text").alias("text_key")
-    line = lambda text: _let(_bytes(text), lambda b: F.struct(F.xxhash64(b).alias("key"), F.when(b == "", 0).otherwise(F.size(F.split(F.ltrim(b), r"\s+"))).alias("words")))
-    lines = saved(spark, docs.where(F.length("text") > 0).select(owner, text_key, F.transform(_lines(F.col("text")), line).alias("lines")), "passage-lines")
-    runs = lines.select("owner", "text_key", F.explode(_runs(F.col("lines"), min_words)).alias("run")).select("owner", "text_key", "run.*")
+    keys = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(_bytes(line)))
+    rolled = _let(keys, lambda k: F.transform(F.slice(k, 1, F.greatest(F.size(k) - RUN + 1, F.lit(0))), lambda key, i: F.xxhash64(key, *[F.get(k, i + n) for n in range(1, RUN)])))
+    lines = saved(spark, docs.where(F.length("text") > 0).select(owner, text_key, rolled.alias("keys")), "passage-lines")
+    runs = lines.select("owner", "text_key", F.posexplode("keys").alias("at", "key"))
     repeated = runs.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = saved(spark, repeated, "repeated-runs")
 
     def marked(repeated: DataFrame) -> DataFrame:
         """All rows, with the repeated runs of their texts; ``first`` tells whether the text is the first to hold a run."""
-        run = F.struct((F.col("owner") == F.col("first")).alias("first"), "key", "at", "end")
+        run = F.struct((F.col("owner") == F.col("first")).alias("first"), "key", "at")
         marks = runs.join(repeated, "key").groupBy("owner", "text_key").agg(F.collect_set(run).alias("runs"))
         rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, text_key)
         return saved(spark, rows.join(marks, ["owner", "text_key"], "left").select("row", "runs"), "repeated-marks")
@@ -115,8 +115,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
         rows = marked(repeated.join(ambiguous, "key", "left_anti"))
     # sorted by key and place, a run of the first text is a further occurrence if the one before it has its key
     later = lambda runs: F.filter(runs, lambda r, i: ~r["first"] | ((i > 0) & F.get(runs, i - 1)["first"] & (F.get(runs, i - 1)["key"] == r["key"])))
-    places = F.array_sort(F.transform(_let(F.array_sort("runs"), later), lambda r: F.struct(r["at"].alias("at"), r["end"].alias("end"))))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_let(places, lambda runs: _remaining(F.col("row.text"), runs)))
+    places = F.array_sort(F.transform(_let(F.array_sort("runs"), later), lambda r: r["at"]))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_let(_let(places, _joined), lambda found: _remaining(F.col("row.text"), found, min_words)))
     return rows.select(*[(text if c.lower() == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 

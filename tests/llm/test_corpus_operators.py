@@ -138,6 +138,42 @@ def test_short_repeated_passages_go_whole(spark, shape):
     assert min(gone) >= (25 if shape == "inside a sentence" else 55) and max(gone) <= 55
 
 
+def test_common_phrases_stay(spark):
+    # made-up letters that end alike
+    phrase = "Thank you very much for your time, and have a nice day."
+    rows = [(k, f"{prose(k, 40)} {phrase} {prose(90 + k, 40)}") for k in range(6)]
+    got = repeated_passages.remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(got.collect()) == dict(rows)
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    clauses = [prose(4000 + k, 6).replace(".", "") + ", " for k in range(120)]
+    docs = {}
+    for d in range(40):
+        at = [rng.randrange(100) for _ in range(6)]
+        docs[d] = "".join("".join(clauses[a : a + rng.randint(1, 9)]) + prose(100 * d + i, 5).replace(".", "") + ", " for i, a in enumerate(at))
+    pairs, want = {}, {}
+    for d, text in docs.items():  # the same rule, clause by clause
+        lines = [c + ", " for c in text.split(", ")[:-1]]
+        gone = [False] * len(lines)
+        for i in range(len(lines) - 1):
+            if pairs.setdefault((lines[i], lines[i + 1]), (d, i)) != (d, i):
+                gone[i] = gone[i + 1] = True
+        kept, i = "", 0
+        while i < len(lines):
+            end = i
+            while end < len(lines) and gone[end]:
+                end += 1
+            if end == i or len("".join(lines[i:end]).split()) < 20:
+                end = max(end, i + 1)
+                kept += "".join(lines[i:end])
+            i = end
+        want[d] = kept
+    got = dict(repeated_passages.remove_repeated_passages(spark, spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect())
+    assert got == want and sum(map(len, want.values())) < sum(map(len, docs.values()))
+
+
 def test_passages_keep_control_characters(spark):
     # made-up text that holds the characters used as marks
     odd = "\x01one\x02 two\x021 \x020three, " + prose(3, 60)
