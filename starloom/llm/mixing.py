@@ -48,8 +48,8 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float = 0
     """``docs`` repeated or thinned to the weights, with ``mix_pass`` (from 0), ``mix_block`` and ``mix_weight``.
 
     ``budget`` is the number of tokens (words) wanted, all tokens of ``docs`` by default.
-    Each source misses its share by less than one document per block boundary.  NULL is a
-    source of its own.  Texts without words cost nothing and come in every whole pass, at
+    Each source takes whole blocks and draws the rest from one more, so it meets its share but for
+    the chance of those draws, also when many of its rows are the same.  NULL is a source of its own.  Texts without words cost nothing and come in every whole pass, at
     least once.  Columns named like the new ones are replaced; repeated rows count singly.
     An empty table stays empty.
     """
@@ -58,7 +58,6 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float = 0
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("")).alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).alias("block"),
-        F.xxhash64("text", "doc_id", F.lit(1)).alias("place"),
     )
     blocks = rows.groupBy("origin", "block").agg(F.sum("tokens").alias("tokens"))
     sources = blocks.groupBy("origin").agg(F.sum("tokens").alias("tokens")).orderBy("origin").toPandas()  # one row per source
@@ -77,9 +76,8 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float = 0
         "origin", "block", "weight", F.floor("passes").alias("whole"),
         F.when(F.col("tokens") > 0, F.least(F.greatest(part / F.col("tokens"), F.lit(0.0)), F.lit(1.0))).otherwise(0.0).alias("share"),
     )
-    # within the one block that is taken in part, a document's hash decides
-    u = (F.col("place") / F.lit(2.0**64)) + 0.5
-    times = F.when(F.col("tokens") == 0, F.greatest("whole", F.lit(1))).otherwise(F.col("whole") + (u < F.col("share")).cast("long"))
+    # within the one block that is taken in part every row is drawn on its own, so that rows that repeat a document are too
+    times = F.when(F.col("tokens") == 0, F.greatest("whole", F.lit(1))).otherwise(F.col("whole") + (F.rand(7) < F.col("share")).cast("long"))
     dealt = rows.join(F.broadcast(filled), ["origin", "block"]).withColumn("times", times).where("times > 0")
     return dealt.select("row", F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1)).alias("mix_pass"), F.col("block").cast("int").alias("mix_block"), F.col("weight").alias("mix_weight")).select(
         "row.*", "mix_pass", "mix_block", "mix_weight"

@@ -43,11 +43,14 @@ def _features(texts: Iterable[str | None], model: dict) -> np.ndarray:
 
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points of the non-decreasing step curve closest to ``y``, by pooling neighbours out of order."""
-    order = np.argsort(x, kind="stable")
+    """Points of the non-decreasing step curve closest to ``y``, by pooling neighbours out of order.
+
+    Equal ``x`` form one pool from the start, so the order of the rows doesn't matter.
+    """
+    places, at = np.unique(x, return_inverse=True)
     pools: list[list[float]] = []
-    for at, value in zip(x[order], y[order], strict=True):
-        pools.append([at, at, float(value), 1.0])
+    for place, value, times in zip(places, np.bincount(at, y), np.bincount(at), strict=True):
+        pools.append([place, place, float(value), float(times)])
         while len(pools) > 1 and pools[-2][2] / pools[-2][3] >= pools[-1][2] / pools[-1][3]:
             _, end, total, n = pools.pop()
             pools[-1] = [pools[-1][0], end, pools[-1][2] + total, pools[-1][3] + n]

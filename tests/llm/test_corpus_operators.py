@@ -235,6 +235,27 @@ def test_mixing_keeps_to_budget(spark):
     assert all(abs(r["n"] - 3000 * r["w"]) <= 15 for r in got) and len(got) == 2
 
 
+def test_mixing_thins_a_source_of_equal_rows(spark):
+    rows = spark.range(2000).select(F.lit(1).alias("doc_id"), F.lit("one two").alias("text"), F.when(F.col("id") < 1000, "same").otherwise("other").alias("source"))
+    got = {r["source"]: r["count"] for r in mixing.mix_sources(rows, budget=1200).groupBy("source").count().collect()}
+    assert all(abs(n - 300) < 75 for n in got.values()) and len(got) == 2
+
+
+def test_equal_quality_values_share_a_chance_in_any_order():
+    x, y = np.array([1.0, 1.0, 1.0, 1.0, 2.0]), np.array([1, 1, 0, 0, 1])
+    for order in ([0, 1, 2, 3, 4], [3, 2, 1, 0, 4], [4, 0, 2, 1, 3]):
+        at, chance = quality.isotonic(x[order], y[order])
+        assert np.interp(1.0, at, chance) == 0.5
+
+
+def test_repeated_revisits_count_once(spark):
+    rows = [(1, "https://a.org:443/x", 100, "response", {"ETag": "1"}, "page"), (2, "https://a.org/x", 200, "revisit", {"ETag": "1"}, None), (3, "https://a.org:80/x", 300, "revisit", {"ETag": "1"}, None)]
+    records = spark.createDataFrame(rows * 2, "record_id long, url string, time long, type string, headers map<string,string>, payload string").withColumn("time", F.timestamp_seconds("time"))
+    got = revisits.resolve_revisits(records)
+    assert sorted((r["record_id"], r["payload"]) for r in got.collect()) == [(2, "page"), (3, None)]
+    assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
 def test_neighbours_are_exact_on_small_input_with_odd_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(30, 4))
