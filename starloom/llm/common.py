@@ -13,6 +13,8 @@ from starloom.session import work_folder
 
 #: Longest piece of text hashed at once, in characters; longer texts are hashed in pieces.
 PIECE = 1 << 20
+#: Lets Spark remove the shuffle files of a query when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Scripts written without spaces: South-East Asian ones, kana, and Chinese characters.
 _UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
@@ -106,9 +108,18 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
 
 
 def saved(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
-    """``table`` written below the shared checkpoint folder and read back, which cuts its lineage."""
+    """``table`` written below the shared checkpoint folder and read back, which cuts its lineage.
+
+    Once the table stands, the shuffle files behind it serve nothing, so Spark removes them at
+    once; a long job then needs the disk of its largest step and not that of all steps together.
+    """
     path = work_folder(spark, purpose)
-    table.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(table.schema).parquet(path)
 
 

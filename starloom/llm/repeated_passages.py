@@ -105,7 +105,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     def marked(repeated: DataFrame) -> DataFrame:
         """All rows, with the repeated runs of their texts; ``first`` tells whether the text is the first to hold a run."""
         run = F.struct((F.col("owner") == F.col("first")).alias("first"), "key", "at")
-        marks = runs.join(repeated, "key").groupBy("owner", "text_key").agg(F.collect_set(run).alias("runs"))
+        marks = saved(spark, runs.join(repeated, "key").groupBy("owner", "text_key").agg(F.collect_set(run).alias("runs")), "run-marks")
         rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, text_key)
         return saved(spark, rows.join(marks, ["owner", "text_key"], "left").select("row", "runs"), "repeated-marks")
 
