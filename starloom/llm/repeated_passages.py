@@ -58,29 +58,27 @@ def _joined(places: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("at"), (end + RUN).alias("end")))
 
 
-def _remaining(text: Column, passages: Column, min_words: int) -> Column:
-    """``text`` without the lines of those ``passages``, in order, that have ``min_words`` words."""
+def _remaining(lines: Column, passages: Column, min_words: int) -> Column:
+    """The text of ``lines`` without those ``passages``, in order, that have ``min_words`` words."""
+    part = lambda start, end: F.array_join(F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))), "")
+    long_enough = lambda p: F.size(F.split(F.trim(part(p["at"], p["end"])), r"\s+")) >= min_words
 
-    def long_enough(lines: Column) -> Callable[[Column], Column]:
-        return lambda p: F.size(F.split(F.trim(F.array_join(F.slice(lines, p["at"] + 1, p["end"] - p["at"]), "")), r"\s+")) >= min_words
-
-    def kept(lines: Column) -> Column:
-        return _let(F.filter(passages, long_enough(lines)), lambda runs: without(lines, runs))
-
-    def without(lines: Column, runs: Column) -> Column:
-        part = lambda start, end: F.array_join(F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))), "")
+    def without(runs: Column) -> Column:
         before = lambda i: F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(0)
         gaps = F.transform(runs, lambda r, i: part(before(i), r["at"]))
         return F.concat(F.array_join(gaps, ""), part(before(F.size(runs)), F.size(lines)))
 
-    return reduce(lambda t, e: F.replace(t, F.lit(e[1]), F.lit(e[0])), reversed(ESCAPES), _let(_lines(text), kept))
+    return reduce(lambda t, e: F.replace(t, F.lit(e[1]), F.lit(e[0])), reversed(ESCAPES), _let(F.filter(passages, long_enough), without))
 
 
-def _ambiguous(rows: DataFrame) -> DataFrame:
-    """The keys in ``rows`` that stand for runs of different bytes."""
-    of = lambda lines: F.transform("runs", lambda r: F.struct(r["key"].alias("key"), F.array_join(F.transform(F.slice(lines, r["at"] + 1, RUN), _bytes), MARK).alias("bytes")))
-    held = rows.where("runs is not null").select(F.explode(_let(_lines(F.col("row.text")), of)).alias("run"))
-    return held.select("run.*").distinct().groupBy("key").count().where("count > 1").select("key")
+def _cut(text: Column, runs: Column, min_words: int) -> Column:
+    """What remains of ``text`` (``text``), and the bytes of its repeated ``runs`` (``seen``)."""
+    # sorted by key and place, a run of the first text is a further occurrence if the one before it has its key
+    later = lambda runs: F.filter(runs, lambda r, i: ~r["first"] | ((i > 0) & F.get(runs, i - 1)["first"] & (F.get(runs, i - 1)["key"] == r["key"])))
+    places = F.array_sort(F.transform(_let(F.array_sort(runs), later), lambda r: r["at"]))
+    seen = lambda lines: F.transform(runs, lambda r: F.struct(r["key"].alias("key"), F.array_join(F.transform(F.slice(lines, r["at"] + 1, RUN), _bytes), MARK).alias("bytes")))
+    both = lambda lines, found: F.struct(_remaining(lines, found, min_words).alias("text"), seen(lines).alias("seen"))
+    return _let(_lines(text), lambda lines: _let(_let(places, _joined), lambda found: both(lines, found)))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -102,22 +100,22 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     repeated = runs.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = saved(spark, repeated, "repeated-runs")
 
-    def marked(repeated: DataFrame) -> DataFrame:
-        """All rows, with the repeated runs of their texts; ``first`` tells whether the text is the first to hold a run."""
+    def cut(repeated: DataFrame) -> DataFrame:
+        """All rows, cut where their runs are repeated; ``first`` tells whether a text is the first to hold a run."""
         run = F.struct((F.col("owner") == F.col("first")).alias("first"), "key", "at")
         marks = saved(spark, runs.join(repeated, "key").groupBy("owner", "text_key").agg(F.collect_set(run).alias("runs")), "run-marks")
-        rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), owner, text_key)
-        return saved(spark, rows.join(marks, ["owner", "text_key"], "left").select("row", "runs"), "repeated-marks")
-
-    rows = marked(repeated)
-    ambiguous = saved(spark, _ambiguous(rows), "ambiguous-runs")
+        others = F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c.lower() != "text"]).alias("row")
+        rows = docs.select(others, docs["text"].alias("text"), owner, text_key).join(marks, ["owner", "text_key"], "left")
+        rows = rows.select("row", F.when(F.col("runs").isNull(), F.struct("text", F.lit(None).alias("seen"))).otherwise(_cut(F.col("text"), F.col("runs"), min_words)).alias("cut"))
+        return saved(spark, rows, "cut-documents")
+
+    rows = cut(repeated)
+    # the keys that stand for runs of different bytes
+    ambiguous = rows.select(F.explode("cut.seen").alias("run")).select("run.*").distinct().groupBy("key").count().where("count > 1").select("key")
+    ambiguous = saved(spark, ambiguous, "ambiguous-runs")
     if not ambiguous.isEmpty():
-        rows = marked(repeated.join(ambiguous, "key", "left_anti"))
-    # sorted by key and place, a run of the first text is a further occurrence if the one before it has its key
-    later = lambda runs: F.filter(runs, lambda r, i: ~r["first"] | ((i > 0) & F.get(runs, i - 1)["first"] & (F.get(runs, i - 1)["key"] == r["key"])))
-    places = F.array_sort(F.transform(_let(F.array_sort("runs"), later), lambda r: r["at"]))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_let(_let(places, _joined), lambda found: _remaining(F.col("row.text"), found, min_words)))
-    return rows.select(*[(text if c.lower() == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+        rows = cut(repeated.join(ambiguous, "key", "left_anti"))
+    return rows.select(*[(F.col("cut.text") if c.lower() == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
