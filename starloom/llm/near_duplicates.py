@@ -24,6 +24,8 @@ REGISTERS = 256
 BANDS, ROWS = 42, 6
 #: Texts of a band up to which all pairs are compared.
 SMALL = 32
+#: Slots in which shingles are counted to tell rare ones, a power of two; they bound what the Spark driver receives.
+SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,24 +121,32 @@ def _similar(spark: SparkSession, texts: DataFrame, pairs: DataFrame, similarity
     )
 
 
-def _rare_first(common: dict[int, int], similarity: float):
+def _slot_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many distinct shingles of the texts fall in each of ``SLOTS`` slots."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(total, _slots(np.unique(shingles(word_hashes(text)))), 1)
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"slot": used, "n": total[used]})
+
+
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _rare_first(frequency: np.ndarray, similarity: float):
     """Lists the rare shingles of every text, of which two texts so similar share at least one.
 
     With each shingle come the shares of the text's counts (``mass``) and of its set
     (``rest``) from that shingle on, which bound what two texts can still have in common.
     """
-    keys = np.array(sorted(common), np.uint64)
-    ranks = np.array([common[int(k)] for k in keys], np.int64)
 
     def of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for node, text in zip(batch["node"], batch["text"], strict=True):
                 found, counts = np.unique(shingles(word_hashes(text)), return_counts=True)
-                rank = np.zeros(len(found), np.int64)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                    rank = np.where(keys[at] == found, ranks[at], 0)
-                order = np.lexsort((found, rank))
+                order = np.lexsort((found, frequency[_slots(found)]))
                 mass = 1 - (np.cumsum(counts[order]) - counts[order]) / max(counts.sum(), 1)
                 rest = 1 - np.arange(len(found)) / max(len(found), 1)
                 held = np.maximum(mass, rest) >= similarity - 1e-9
@@ -148,14 +158,15 @@ def _rare_first(common: dict[int, int], similarity: float):
 def _pairs_by_rare_shingles(spark: SparkSession, texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of ``nodes`` of different ``root``, among them all that are at least so similar.
 
-    Shingles are ordered by their frequency in a sample; any order finds all pairs, and
-    this one keeps the texts that share a listed shingle few.
+    Shingles are ordered by their frequency in all these texts, counted in a fixed number of
+    slots; any order finds all pairs, and this one keeps the texts that share a listed shingle few.
     """
-    chosen = texts.join(nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(1000), "node", "left_semi")
+    held = texts.join(nodes, "node", "left_semi")
+    slots = held.mapInPandas(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[slots["slot"].to_numpy()] = slots["n"].to_numpy()
     listed = "node long, shingle long, mass double, rest double, size double"
-    common = chosen.mapInPandas(_rare_first({}, 0.0), listed).groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(100_000).collect()
-    ranks = {r["shingle"] % 2**64: r["count"] for r in common}
-    found = texts.join(nodes, "node", "left_semi").mapInPandas(_rare_first(ranks, similarity), listed).dropDuplicates(["shingle", "node"])
+    found = held.mapInPandas(_rare_first(frequency, similarity), listed).dropDuplicates(["shingle", "node"])
     found = saved(spark, found.join(nodes, "node"), "near-rare")
     shared = found.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     found = found.join(shared, "shingle")
@@ -186,10 +197,18 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
     return places
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that are not in one group yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+    return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+
 def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Groups (``node``, ``root``) of different texts, a node being the ``xxhash64`` of a text.
 
-    In each band every text is first compared with the band's least text.  Bands whose
+    Every text is first compared with the least text of all its bands, then with the least
+    text of each band that is still in another group.  Bands whose
     texts are then still in different groups are looked at again: every pair across groups
     in bands of up to ``SMALL`` texts, and in larger ones every pair that rare shingles do
     not rule out.  Such large bands come from passages that very many texts share.
@@ -200,7 +219,9 @@ def text_groups(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     ).select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
     shared = saved(spark, keys.join(shared, "band"), "near-shared")
-    links = _similar(spark, texts, shared.where("a != node").select("a", F.col("node").alias("b")), similarity)
+    pairs = shared.where("a != node").select("a", F.col("node").alias("b"))
+    links = _similar(spark, texts, pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), similarity)
+    links = links.union(_similar(spark, texts, _apart(pairs.distinct(), connected(spark, links)), similarity))
     groups = connected(spark, links)
 
     placed = shared.join(groups, "node", "left").select("band", "a", "node", F.coalesce("root", "node").alias("root"))
