@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from starloom.functions.keys import hourly_play_key, play_key
 from starloom.functions.text import blank_to_null, clean_text, digits_to_bigint, plain_number_text, whole_number_text
 from starloom.operators import joins, rows
+from tests.conftest import plan_text
 
 
 def test_latest_and_first_per_key_use_order_then_values(spark):
@@ -107,3 +108,11 @@ def test_profile_of_an_empty_table(spark):
 
     got = build_missing_value_profile(spark.createDataFrame([], "a double, b double")).collect()
     assert {r["column_name"]: r["missing_fraction"] for r in got} == {"a": None, "b": None}
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
+    made = spark.createDataFrame([(1, "a", 0.0), (1, "a", -0.0), (None, None, None), (None, None, None), (1, "b", 0.0)], "k int, t string, x double")
+    distinct = rows.distinct_rows(made)
+    assert sorted(map(str, (tuple(r) for r in distinct.collect()))) == ["(1, 'a', 0.0)", "(1, 'b', 0.0)", "(None, None, None)"]
+    tree = plan_text(rows.distinct_rows(made)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.rindex("HashAggregate") < tree.index("Exchange")  # the plan's top comes first
