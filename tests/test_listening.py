@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from starloom.plans import listening
-from tests.conftest import assert_same_rows
+from starloom.plans import listening, plays
+from tests.conftest import assert_same_rows, plan_text
 
 CASES = [
     (listening.subscription_history, listening.SUBSCRIPTION_HISTORY_SQL),
@@ -78,3 +79,9 @@ def test_preview_gives_whole_fact_rows(spark, small_dir):
 def test_chart_passes_on_only_the_best_songs_of_each_task(spark, small_dir):
     plan = listening.monthly_song_chart(spark, small_dir)._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_pairs_of_songs_are_shuffled_as_numbers(spark, tiny_dir):
+    plan = plan_text(listening.songs_played_together(spark, tiny_dir))
+    pairs = next(line for line in plan.splitlines() if re.search(r"hashpartitioning\(song#\d+L, other#\d+L", line))
+    assert "song_id" not in pairs
