@@ -81,6 +81,11 @@ def test_chart_passes_on_only_the_best_songs_of_each_task(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_songs_heard_together_need_only_what_resolves_a_play(spark, tiny_dir):
+    plan = plan_text(plays.heard_songs(spark, tiny_dir))
+    assert "sessionId" in plan and "userAgent" not in plan and "location" not in plan
+
+
 def test_pairs_of_songs_are_shuffled_as_numbers(spark, tiny_dir):
     plan = plan_text(listening.songs_played_together(spark, tiny_dir))
     pairs = next(line for line in plan.splitlines() if re.search(r"hashpartitioning\(song#\d+L, other#\d+L", line))
