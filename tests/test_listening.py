@@ -90,3 +90,16 @@ def test_pairs_of_songs_are_shuffled_as_numbers(spark, tiny_dir):
     plan = plan_text(listening.songs_played_together(spark, tiny_dir))
     pairs = next(line for line in plan.splitlines() if re.search(r"hashpartitioning\(song#\d+L, other#\d+L", line))
     assert "song_id" not in pairs
+
+
+def test_near_songs_reach_a_listener_as_one_list_for_each_known_song(spark):
+    # made-up plays: songs A to D in one session, A and B also in another; user 1 knows A, user 2 knows A and B, user 3 knows E, heard alone
+    plays_of = [(1, 10, "A"), (1, 10, "A"), (2, 10, "A"), (2, 10, "B"), (None, 10, "C"), (None, 10, "D"), (2, 11, "A"), (2, 11, "B"), (3, 12, "E"), (3, 12, None)]
+    fact = spark.createDataFrame(plays_of, "user_id long, session_id long, song_id string")
+    songs = spark.createDataFrame([(s, f"title {s}") for s in "ABCE"], "song_id string, title string")
+    got = listening.build_listener_recommendations(fact, songs)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 1, "B", "title B", 2), (1, 2, "C", "title C", 1), (1, 3, "D", None, 1), (2, 1, "C", "title C", 2), (2, 2, "D", None, 2)]
+    plan = plan_text(got)
+    lists = [line for line in plan.splitlines() if re.search(r"hashpartitioning\(user_id#\d+L, \d+\)", line)]
+    assert lists and not re.search(r"hashpartitioning\(user_id#\d+L, other", plan)
