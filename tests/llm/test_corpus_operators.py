@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import chat, decontamination, language, mixing, near_duplicates, neighbours, quality, repeated_passages, revisits, toxicity
-from starloom.llm.common import shingles, word_hashes
+from starloom.llm.common import saved_by_key, shingles, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -174,6 +174,25 @@ def test_repeated_passages_equal_a_plain_search(spark):
     assert got == want and sum(map(len, want.values())) < sum(map(len, docs.values()))
 
 
+def test_rows_saved_by_key_are_joined_without_another_shuffle(spark):
+    rows = spark.createDataFrame([(k % 7, f"text {k}") for k in range(40)], "k long, text string")
+    held = saved_by_key(spark, rows, ["k"], "held-rows", lambda dealt: dealt.withColumn("text", F.upper("text")))
+    sums = spark.createDataFrame([(k, k * k) for k in range(5)], "k long, n long").groupBy("k").agg(F.max("n").alias("n"))
+    joined = held.join(sums.hint("merge"), "k", "left")
+    assert sorted(map(tuple, joined.select("k", "text", "n").collect()), key=str) == sorted(
+        ((k % 7, f"TEXT {k}", (k % 7) ** 2 if k % 7 < 5 else None) for k in range(40)), key=str
+    )
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the sums
+
+
+def test_texts_that_are_not_valid_utf8_stay_as_they_are(spark):
+    # bytes made up for the test: the first text ends in the middle of a character
+    rows = spark.createDataFrame([(1, bytearray(b"one line, another\nand a third \xc3")), (2, bytearray(b"some other text"))], "doc_id long, raw binary")
+    got = repeated_passages.remove_repeated_passages(spark, rows.select("doc_id", F.col("raw").cast("string").alias("text")))
+    assert {r[0]: bytes(r[1]) for r in got.select("doc_id", F.col("text").cast("binary")).collect()} == {r[0]: bytes(r[1]) for r in rows.collect()}
+
+
 def test_passages_keep_control_characters(spark):
     # made-up text that holds the characters used as marks
     odd = "\x01one\x02 two\x021 \x020three, " + prose(3, 60)
